@@ -14,13 +14,11 @@ NOT_USED_WORDS = ["not used", "no", "n"]
 # English three-letter month abbreviations, in calendar order.
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-_SPACE = F.lit(" ")
-_MONTH_MAP = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(m), F.lit(i))])
 
 
 def trim_spaces(c: Column) -> Column:
     """Remove leading and trailing U+0020 only."""
-    return F.trim(c, _SPACE)
+    return F.trim(c, F.lit(" "))
 
 
 def clean_text(c: Column) -> Column:
@@ -52,4 +50,5 @@ def coupon_status(c: Column) -> Column:
 
 def month_number(c: Column) -> Column:
     """1-12 for a three-letter month name in any case and padding, else NULL."""
-    return F.try_element_at(_MONTH_MAP, F.upper(trim_spaces(c))).cast("int")
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(m), F.lit(i))])
+    return F.try_element_at(months, F.upper(trim_spaces(c))).cast("int")
