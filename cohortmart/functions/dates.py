@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Untrimmed text that is exactly m/d/yyyy, one or two digits for month and day.
 MDY_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
-MDY_FORMAT = "M/d/yyyy"
 
 
 def parse_mdy_date(c: Column) -> Column:
@@ -15,7 +14,8 @@ def parse_mdy_date(c: Column) -> Column:
     '3/7/19' give NULL. A well-shaped impossible date such as 2/30/2019 raises,
     whatever the session's ANSI setting.
     """
-    parsed = F.try_to_date(c, MDY_FORMAT)
+    parts = F.split(c, "/")
+    parsed = F.make_date(parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"))
     failure = F.raise_error(F.concat(F.lit("invalid calendar date: "), c))
     return F.when(c.rlike(MDY_SHAPE), F.coalesce(parsed, failure.cast("date")))
 

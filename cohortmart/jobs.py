@@ -1,51 +1,107 @@
 """Runnable jobs: each takes a Spark session and a folder holding the five raw tables as Parquet.
 
-Staging and mart jobs write their table into the warehouse (`default_root`)
-before returning it; keyed mart tables have their key checked first and any
-violation is reported in the log (the full refresh stops on one instead).
-KPI, report and audit jobs build their plan from the raw tables and return it
-lazily: nothing is collected to the driver.
+The first job of a Spark application over a folder stores its staging and mart
+layers in the warehouse (`default_root`, one folder per application), each
+layer built from the stored layer below it. Later jobs over the same folder
+read the stored tables, as KPI views read a refreshed mart, so every KPI,
+report and audit scans the small order-level tables instead of re-pricing
+every sales line. Keyed mart tables have their key checked when stored and
+violations are logged (the full refresh stops on one instead).
 """
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmart.operators import audits, keys, reports
-from cohortmart.plans.build import Layers, MartKpis
+from cohortmart.operators import audits, keys, mart, reports
+from cohortmart.plans.build import STAGING_TABLES, MART_TABLES, Layers, MartKpis
+from cohortmart.plans.refresh import build_staging
 from cohortmart.schemas import MART_KEYS
 from cohortmart.sources.tables import read_raw_tables
 from cohortmart.sources.warehouse import Warehouse, default_root
 
 log = logging.getLogger(__name__)
 
+_LOCK = threading.Lock()
+_STORED = {}  # warehouse root -> StoredLayers
+
+
+class StoredLayers:
+    """Staging and mart tables of one raw folder, stored once per Spark application."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.raw = read_raw_tables(spark, tables_dir)
+        root = f"{default_root(spark, tables_dir)}/{spark.sparkContext.applicationId}"
+        self.warehouse = Warehouse(spark, root)
+        wh = self.warehouse
+        for name, df in build_staging(self.raw).items():
+            wh.replace("staging", name, df)
+        stg = self.staging
+        builders = [
+            ("dim_date", lambda: mart.dim_date(stg["stg_online_sales"])),
+            ("dim_customer", lambda: mart.dim_customer(stg["stg_customer_data"])),
+            ("dim_product", lambda: mart.dim_product(stg["stg_online_sales"])),
+            ("fact_sales_line", lambda: mart.fact_sales_line(stg["stg_online_sales"], stg["stg_tax_amount"],
+                                                             stg["stg_discount_coupon"])),
+            ("fact_orders", lambda: mart.fact_orders(wh.table("mart", "fact_sales_line"))),
+            ("fact_marketing_daily", lambda: mart.fact_marketing_daily(stg["stg_marketing_spend"])),
+        ]
+        for name, build in builders:
+            stored = wh.replace("mart", name, build())
+            if name in MART_KEYS:
+                bad = keys.key_violations(stored, name, MART_KEYS[name]).count()
+                if bad:
+                    log.warning("%s: %d key values break the key (%s)", name, bad, ", ".join(MART_KEYS[name]))
+
+    @property
+    def staging(self) -> dict:
+        return self.warehouse.tables("staging", STAGING_TABLES)
+
+    @property
+    def mart(self) -> dict:
+        return self.warehouse.tables("mart", MART_TABLES)
+
+    def __getattr__(self, name):
+        if name in STAGING_TABLES:
+            return self.warehouse.table("staging", name)
+        if name in MART_TABLES:
+            return self.warehouse.table("mart", name)
+        raise AttributeError(name)
+
+    def kpis(self) -> MartKpis:
+        m = self.mart
+        return MartKpis(m["fact_orders"], m["fact_marketing_daily"])
+
+
+def stored_layers(spark: SparkSession, tables_dir: str) -> StoredLayers:
+    """The stored layers of `tables_dir` for this application, building them on first use."""
+    key = (spark.sparkContext.applicationId, default_root(spark, tables_dir))
+    with _LOCK:
+        if key not in _STORED:
+            _STORED[key] = StoredLayers(spark, tables_dir)
+        return _STORED[key]
+
 
 def layers_of(spark: SparkSession, tables_dir: str) -> Layers:
+    """Lazy, unstored layers straight from the raw tables."""
     return Layers(read_raw_tables(spark, tables_dir))
 
 
 def kpis_of(spark: SparkSession, tables_dir: str) -> MartKpis:
-    built = layers_of(spark, tables_dir)
-    return MartKpis(built.fact_orders, built.fact_marketing_daily)
+    return stored_layers(spark, tables_dir).kpis()
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse(spark, default_root(spark, tables_dir))
+    return stored_layers(spark, tables_dir).warehouse
 
 
 def _write_staging(spark, tables_dir, name) -> DataFrame:
-    df = getattr(layers_of(spark, tables_dir), name)
-    return warehouse_for(spark, tables_dir).replace("staging", name, df)
+    return stored_layers(spark, tables_dir).staging[name]
 
 
 def _write_mart(spark, tables_dir, name) -> DataFrame:
-    df = getattr(layers_of(spark, tables_dir), name)
-    wh = warehouse_for(spark, tables_dir)
-    if name in MART_KEYS:
-        bad = keys.key_violations(df, name, MART_KEYS[name]).count()
-        if bad:
-            log.warning("%s: %d key values break the key (%s)", name, bad, ", ".join(MART_KEYS[name]))
-    return wh.replace("mart", name, df)
+    return stored_layers(spark, tables_dir).mart[name]
 
 
 # staging
@@ -95,7 +151,7 @@ def fact_marketing_daily(spark, tables_dir):
 
 
 def primary_key_violations(spark, tables_dir):
-    return keys.primary_key_violations(layers_of(spark, tables_dir).mart)
+    return keys.primary_key_violations(stored_layers(spark, tables_dir).mart)
 
 
 # KPIs
@@ -165,12 +221,12 @@ def customer_avg_orders(spark, tables_dir):
 
 # reports
 def dataset_profile(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return reports.dataset_profile(built.stg_online_sales, built.stg_marketing_spend)
 
 
 def conflict_distribution(spark, tables_dir):
-    return reports.conflict_distribution(layers_of(spark, tables_dir).fact_orders)
+    return reports.conflict_distribution(stored_layers(spark, tables_dir).mart["fact_orders"])
 
 
 def cohort_heatmap(spark, tables_dir):
@@ -186,52 +242,85 @@ def month1_retention_lift(spark, tables_dir):
 
 
 def revenue_by_product_category(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return reports.revenue_by_product_category(built.fact_sales_line, built.dim_product)
 
 
 def revenue_by_customer_location(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return reports.revenue_by_customer_location(built.fact_orders, built.dim_customer)
 
 
 def revenue_by_year_month(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return reports.revenue_by_year_month(built.fact_orders, built.dim_date)
 
 
 def spend_by_channel_month(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return reports.spend_by_channel_month(built.fact_marketing_daily, built.dim_date)
 
 
 # audits
 def check_row_count_parity(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return audits.check_row_count_parity(built.raw, built.staging)
 
 
 def check_order_reconciliation(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return audits.check_order_reconciliation(built.fact_sales_line, built.fact_orders)
 
 
 def check_referential_integrity(spark, tables_dir):
-    return audits.check_referential_integrity(layers_of(spark, tables_dir).mart)
+    return audits.check_referential_integrity(stored_layers(spark, tables_dir).mart)
 
 
 def check_keys(spark, tables_dir):
-    return audits.check_keys(layers_of(spark, tables_dir).mart)
+    return audits.check_keys(stored_layers(spark, tables_dir).mart)
 
 
 def check_value_sanity(spark, tables_dir):
-    return audits.check_value_sanity(layers_of(spark, tables_dir).mart)
+    return audits.check_value_sanity(stored_layers(spark, tables_dir).mart)
 
 
 def check_marketing_completeness(spark, tables_dir):
-    return audits.check_marketing_completeness(layers_of(spark, tables_dir).fact_marketing_daily)
+    return audits.check_marketing_completeness(stored_layers(spark, tables_dir).mart["fact_marketing_daily"])
 
 
 def data_quality_audit(spark, tables_dir):
-    built = layers_of(spark, tables_dir)
+    built = stored_layers(spark, tables_dir)
     return audits.data_quality_audit(built.raw, built.staging, built.mart)
+
+
+# loading and refresh over the raw Parquet tables
+def load_row_counts(spark, tables_dir):
+    from cohortmart.plans.refresh import load_row_counts as counts
+    return counts(read_raw_tables(spark, tables_dir))
+
+
+def publish_kpi_views(spark, tables_dir):
+    """Publish the 14 KPI views over the stored mart of the raw tables and count each view's rows."""
+    from cohortmart.plans.refresh import publish_kpi_views as publish
+    return publish(warehouse_for(spark, tables_dir))
+
+
+# approximate KPIs and identity groups
+def approx_monthly_active_customers(spark, tables_dir):
+    from cohortmart.operators import approx
+    return approx.approx_monthly_active_customers(stored_layers(spark, tables_dir).mart["fact_orders"])
+
+
+def approx_cohort_retention(spark, tables_dir):
+    from cohortmart.operators import approx
+    return approx.approx_cohort_retention(stored_layers(spark, tables_dir).mart["fact_orders"])
+
+
+def approx_exec_kpis(spark, tables_dir):
+    from cohortmart.operators import approx
+    return approx.approx_exec_kpis(stored_layers(spark, tables_dir).mart["fact_orders"])
+
+
+def conflict_customer_groups(spark, tables_dir):
+    from cohortmart.operators import identity
+    return identity.conflict_customer_groups(stored_layers(spark, tables_dir).staging["stg_online_sales"])

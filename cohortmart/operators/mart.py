@@ -84,20 +84,29 @@ def fact_orders(sales_lines: DataFrame) -> DataFrame:
     """One row per transaction id (NULL ids form one row), flagging several customer ids.
 
     The customer is the smallest id in byte order and the date the earliest,
-    chosen independently. Partial aggregation runs before the shuffle on
-    transaction id, so a hot id never sends all its lines to one task.
+    chosen independently. Lines are first reduced to one row per (transaction,
+    customer) and per (transaction, SKU) with hash aggregation, so the distinct
+    counts need no row-multiplying expansion and the only sort-based step (the
+    text minimum) sees one row per customer of an order instead of every line.
+    Partial aggregation runs before each shuffle, so even the group of lines
+    without a transaction id is combined map-side.
     """
-    variants = F.count_distinct("customer_id")
-    return (sales_lines.groupBy("transaction_id")
-            .agg(
-                F.min("customer_id").alias("customer_id"),
-                F.min("transaction_date").alias("transaction_date"),
-                round_money(F.sum("invoice_value")).alias("order_revenue"),
-                F.sum("quantity").cast("bigint").alias("items_qty"),
-                F.count_distinct("product_sku").alias("distinct_skus"),
-                variants.alias("customer_variants"),
-            )
-            .withColumn("is_customer_id_conflicted", F.col("customer_variants") > 1))
+    per_customer = (sales_lines.groupBy("transaction_id", "customer_id")
+                    .agg(F.min("transaction_date").alias("_date"),
+                         F.sum("invoice_value").alias("_revenue"),
+                         F.sum("quantity").alias("_qty")))
+    orders = (per_customer.groupBy("transaction_id")
+              .agg(F.min("customer_id").alias("customer_id"),
+                   F.min("_date").alias("transaction_date"),
+                   round_money(F.sum("_revenue")).alias("order_revenue"),
+                   F.sum("_qty").cast("bigint").alias("items_qty"),
+                   F.count("customer_id").alias("customer_variants")))
+    skus = (sales_lines.groupBy("transaction_id", "product_sku").agg(F.count("*").alias("_n"))
+            .groupBy(F.col("transaction_id").alias("_tid")).agg(F.count("product_sku").alias("distinct_skus")))
+    joined = orders.join(skus, orders["transaction_id"].eqNullSafe(skus["_tid"]))
+    return joined.select(
+        "transaction_id", "customer_id", "transaction_date", "order_revenue", "items_qty", "distinct_skus",
+        "customer_variants", (F.col("customer_variants") > 1).alias("is_customer_id_conflicted"))
 
 
 def fact_marketing_daily(stg_spend: DataFrame) -> DataFrame:

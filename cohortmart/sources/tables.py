@@ -5,15 +5,34 @@ from pyspark.sql import functions as F
 
 from cohortmart.schemas import RAW_SCHEMAS
 
+# Tables that grow with the business; their scans are spread when the files give too few splits.
+GROWING_TABLES = {"online_sales"}
+
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select the schema's columns in order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an under-split scan over the session's parallelism.
+
+    A file written as one huge row group is read by a single task, which would
+    then run all per-row cleaning and pricing alone. At cluster scale a table
+    yields far more splits than cores and this is a no-op; only a scan with
+    fewer partitions than the default parallelism pays one shuffle of the
+    columns the query reads.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table stored as `<folder>/<name>.parquet`, conformed to its fixed schema."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
+    df = conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def read_raw_tables(spark: SparkSession, folder: str, names=None) -> dict:
