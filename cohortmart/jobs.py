@@ -324,3 +324,22 @@ def approx_exec_kpis(spark, tables_dir):
 def conflict_customer_groups(spark, tables_dir):
     from cohortmart.operators import identity
     return identity.conflict_customer_groups(stored_layers(spark, tables_dir).staging["stg_online_sales"])
+
+
+# models
+def customer_lifetime_value_model(spark, tables_dir):
+    from cohortmart.operators import models
+    m = stored_layers(spark, tables_dir).mart
+    return models.customer_lifetime_value_model(m["fact_orders"], m["dim_customer"])
+
+
+def churn_probability_model(spark, tables_dir):
+    from cohortmart.operators import models
+    m = stored_layers(spark, tables_dir).mart
+    return models.churn_probability_model(m["fact_orders"], m["dim_customer"])
+
+
+def marketing_attribution_model(spark, tables_dir):
+    from cohortmart.operators import models
+    m = stored_layers(spark, tables_dir).mart
+    return models.marketing_attribution_model(m["fact_orders"], m["fact_marketing_daily"])
