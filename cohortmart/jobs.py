@@ -11,6 +11,7 @@ violations are logged (the full refresh stops on one instead).
 
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,24 +36,30 @@ class StoredLayers:
         root = f"{default_root(spark, tables_dir)}/{spark.sparkContext.applicationId}"
         self.warehouse = Warehouse(spark, root)
         wh = self.warehouse
-        for name, df in build_staging(self.raw).items():
-            wh.replace("staging", name, df)
+        wh.create_layers()
+        # Independent tables are written by concurrent Spark jobs, so small tables
+        # do not wait behind the sales lines.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda item: wh.replace("staging", *item), build_staging(self.raw).items()))
         stg = self.staging
-        builders = [
+        first = [
             ("dim_date", lambda: mart.dim_date(stg["stg_online_sales"])),
             ("dim_customer", lambda: mart.dim_customer(stg["stg_customer_data"])),
             ("dim_product", lambda: mart.dim_product(stg["stg_online_sales"])),
             ("fact_sales_line", lambda: mart.fact_sales_line(stg["stg_online_sales"], stg["stg_tax_amount"],
                                                              stg["stg_discount_coupon"])),
-            ("fact_orders", lambda: mart.fact_orders(wh.table("mart", "fact_sales_line"))),
             ("fact_marketing_daily", lambda: mart.fact_marketing_daily(stg["stg_marketing_spend"])),
         ]
-        for name, build in builders:
-            stored = wh.replace("mart", name, build())
-            if name in MART_KEYS:
-                bad = keys.key_violations(stored, name, MART_KEYS[name]).count()
-                if bad:
-                    log.warning("%s: %d key values break the key (%s)", name, bad, ", ".join(MART_KEYS[name]))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda item: self._store_mart(item[0], item[1]()), first))
+        self._store_mart("fact_orders", mart.fact_orders(wh.table("mart", "fact_sales_line")))
+
+    def _store_mart(self, name: str, df: DataFrame) -> None:
+        stored = self.warehouse.replace("mart", name, df)
+        if name in MART_KEYS:
+            bad = keys.key_violations(stored, name, MART_KEYS[name]).count()
+            if bad:
+                log.warning("%s: %d key values break the key (%s)", name, bad, ", ".join(MART_KEYS[name]))
 
     @property
     def staging(self) -> dict:

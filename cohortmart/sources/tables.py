@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortmart.schemas import RAW_SCHEMAS
 
-# Tables that grow with the business; their scans are spread when the files give too few splits.
-GROWING_TABLES = {"online_sales"}
+# Tables that grow with the business, and the column their under-split scans are spread by.
+GROWING_TABLES = {"online_sales": "transaction_id"}
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -14,8 +14,8 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an under-split scan over the session's parallelism.
+def spread(df: DataFrame, column: str) -> DataFrame:
+    """Hash-spread an under-split scan over the session's parallelism.
 
     A file written as one huge row group is read by a single task, which would
     then run all per-row cleaning and pricing alone. At cluster scale a table
@@ -32,7 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table stored as `<folder>/<name>.parquet`, conformed to its fixed schema."""
     df = conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
 
 
 def read_raw_tables(spark: SparkSession, folder: str, names=None) -> dict:
