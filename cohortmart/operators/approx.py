@@ -26,11 +26,6 @@ def hybrid_distinct(df: DataFrame, groups, column: str, alias: str, rsd: float =
                     exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per group of `groups`: sketched distinct count of `column`, exact where the estimate is small."""
     groups = list(groups)
-    if not groups:
-        est = df.agg(F.approx_count_distinct(column, rsd).alias("_est")).first()["_est"]
-        if est < exact_below:
-            return df.agg(F.count_distinct(column).cast("double").alias(alias))
-        return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(alias))
     sketched = df.groupBy(*groups).agg(F.approx_count_distinct(column, rsd).alias("_est"))
     small = sketched.filter(F.col("_est") < exact_below).select(*groups)
     if small.count() <= SMALL_GROUPS_BROADCAST_MAX:
@@ -54,16 +49,28 @@ def approx_monthly_active_customers(orders: DataFrame, rsd: float = RELATIVE_SD)
             .orderBy(F.asc_nulls_last("month_start_date")))
 
 
-def approx_exec_kpis(orders: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """One row as the headline KPIs, with sketched distinct counts and exact revenue as doubles."""
+def approx_exec_kpis(orders: DataFrame, rsd: float = RELATIVE_SD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """One row as the headline KPIs, with sketched distinct counts and exact revenue as doubles.
+
+    One small job reads the two estimates; a count estimated below
+    `exact_below` is then counted exactly in the same final pass.
+    """
     clean = clean_orders(orders)
-    money = clean.agg(
+    est = clean.agg(F.approx_count_distinct("transaction_id", rsd).alias("o"),
+                    F.approx_count_distinct("customer_id", rsd).alias("c")).first()
+
+    def count(column, estimate):
+        if estimate < exact_below:
+            return F.count_distinct(column)
+        return F.approx_count_distinct(column, rsd)
+
+    return clean.agg(
+        count("transaction_id", est["o"]).cast("double").alias("total_orders"),
+        count("customer_id", est["c"]).cast("double").alias("unique_customers"),
         F.round(F.sum("order_revenue"), 2).cast("double").alias("total_revenue"),
         F.round(F.try_divide(F.sum("order_revenue"), F.count("order_revenue")), 2).cast("double")
-        .alias("avg_order_value"))
-    return (hybrid_distinct(clean, [], "transaction_id", "total_orders", rsd)
-            .crossJoin(hybrid_distinct(clean, [], "customer_id", "unique_customers", rsd))
-            .crossJoin(money))
+        .alias("avg_order_value"),
+    )
 
 
 def approx_cohort_retention(orders: DataFrame, horizon: int = RETENTION_HORIZON, rsd: float = RELATIVE_SD) -> DataFrame:

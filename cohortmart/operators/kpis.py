@@ -6,7 +6,7 @@ before any join on customer id, so a wholesale account holding a large share of
 all orders never becomes one oversized task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions import exact_ratio, month_label, month_start, round_money, year_month
@@ -52,9 +52,15 @@ def _customer_months(orders: DataFrame) -> DataFrame:
                  F.count("order_revenue").alias("revenue_values")))
 
 
-def _cohorts(orders: DataFrame) -> DataFrame:
-    return (first_purchase(orders).filter(F.col("customer_id").isNotNull())
-            .select("customer_id", "cohort_month"))
+def _customer_months_with_cohort(orders: DataFrame) -> DataFrame:
+    """Customer-month rows with the customer's first clean month as cohort.
+
+    The minimum runs as a window over customer-month rows, at most one row per
+    calendar month per customer, so even the largest customer is a small
+    window partition; it replaces a second aggregation of all orders and a join.
+    """
+    first_month = F.min("month_start_date").over(Window.partitionBy("customer_id"))
+    return _customer_months(orders).withColumn("cohort_month", first_month)
 
 
 def monthly_revenue_new_vs_existing(orders: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def monthly_revenue_new_vs_existing(orders: DataFrame) -> DataFrame:
     An order is New when it falls in its customer's first purchase month; a NULL
     date makes it Existing under a NULL month.
     """
-    cm = _customer_months(orders).join(_cohorts(orders), "customer_id")
+    cm = _customer_months_with_cohort(orders)
     is_new = F.col("month_start_date") == F.col("cohort_month")
     typed = cm.withColumn("customer_type", F.when(is_new, "New").otherwise("Existing"))
     agg = (typed.groupBy("month_start_date", "customer_type")
@@ -83,8 +89,7 @@ def monthly_revenue_new_vs_existing(orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Distinct active customers per first-purchase cohort and calendar-month offset."""
-    active = _customer_months(orders).select("customer_id", "month_start_date")
-    joined = active.join(_cohorts(orders), "customer_id")
+    joined = _customer_months_with_cohort(orders)
     m, c = F.col("month_start_date"), F.col("cohort_month")
     index = (F.lit(12) * (F.year(m) - F.year(c)) + (F.month(m) - F.month(c))).cast("int")
     return (joined.groupBy("cohort_month", index.alias("month_index"))
