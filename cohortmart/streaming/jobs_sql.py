@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the stream ingest: staging of sales lines read from CSV files."""
+
+from cohortmart.operators.mart_sql import STAGING_CTE
+from cohortmart.sources.csv_sql import LOAD_ONLINE_SALES_CSV_SQL
+
+_STAGING_OF_LOADED = STAGING_CTE.replace("FROM online_sales", f"FROM ({LOAD_ONLINE_SALES_CSV_SQL}) loaded", 1)
+
+SALES_STREAM_INGEST_SQL = "WITH " + _STAGING_OF_LOADED.strip() + "\nSELECT * FROM stg_online_sales"
