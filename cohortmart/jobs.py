@@ -350,3 +350,11 @@ def marketing_attribution_model(spark, tables_dir):
     from cohortmart.operators import models
     m = stored_layers(spark, tables_dir).mart
     return models.marketing_attribution_model(m["fact_orders"], m["fact_marketing_daily"])
+
+
+def cohort_revenue(spark, tables_dir):
+    return reports.cohort_revenue(stored_layers(spark, tables_dir).mart["fact_orders"])
+
+
+def coupon_discount_by_month(spark, tables_dir):
+    return reports.coupon_discount_by_month(stored_layers(spark, tables_dir).mart["fact_sales_line"])

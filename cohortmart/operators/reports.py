@@ -102,3 +102,52 @@ def spend_by_channel_month(marketing_daily: DataFrame, dates: DataFrame) -> Data
     joined = per_key.join(attrs, "spend_date", "left")
     return (joined.groupBy("year_month", "channel")
             .agg(F.sum("_rows").cast("bigint").alias("row_count"), round_money(F.sum("_sum")).alias("spend")))
+
+
+def cohort_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per first-purchase cohort and month offset, cumulative per cohort and per cohort customer.
+
+    Built on customer-month rows (one per customer and month), so per-customer
+    work is bounded by calendar months; the running total is a window over one
+    cohort's offsets.
+    """
+    from pyspark.sql import Window
+    from cohortmart.operators.kpis import _customer_months_with_cohort
+    cm = _customer_months_with_cohort(orders).filter(F.col("cohort_month").isNotNull()
+                                                     & F.col("month_start_date").isNotNull())
+    m, c = F.col("month_start_date"), F.col("cohort_month")
+    index = (F.lit(12) * (F.year(m) - F.year(c)) + (F.month(m) - F.month(c))).cast("int")
+    per = (cm.groupBy("cohort_month", index.alias("month_index"))
+           .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("_revenue")))
+    sizes = per.filter(F.col("month_index") == 0).select("cohort_month", F.col("active_customers")
+                                                         .alias("cohort_customers"))
+    running = F.sum("_revenue").over(Window.partitionBy("cohort_month").orderBy("month_index")
+                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = per.join(sizes, "cohort_month").withColumn("_cum", running)
+    return (out.select("cohort_month", "month_index", "active_customers", "cohort_customers",
+                       round_money(F.col("_revenue")).alias("revenue"),
+                       round_money(F.col("_cum")).alias("cumulative_revenue"),
+                       exact_ratio(F.col("_cum"), F.col("cohort_customers"), 2).alias("revenue_per_cohort_customer"))
+            .orderBy("cohort_month", "month_index"))
+
+
+def coupon_discount_by_month(sales_lines: DataFrame) -> DataFrame:
+    """Per month of the line date: lines, discounted lines, gross value, discount granted and invoiced value.
+
+    Gross value is quantity × price before discount, tax and delivery; the
+    discount granted is gross value × applied rate; both exact, rounded once.
+    """
+    gross = F.col("quantity").cast("decimal(10,0)") * F.col("avg_price")
+    discount = gross * F.col("discount_rate_applied")
+    per = (sales_lines.groupBy(F.trunc("transaction_date", "month").alias("month_start_date"))
+           .agg(F.count("*").alias("lines"),
+                F.count_if(F.col("discount_rate_applied") > 0).alias("discounted_lines"),
+                F.sum(gross).alias("_gross"), F.sum(discount).alias("_discount"),
+                F.sum("invoice_value").alias("_invoice")))
+    return (per.select("month_start_date", "lines", "discounted_lines",
+                       round_money(F.col("_gross")).alias("gross_value"),
+                       round_money(F.col("_discount")).alias("discount_value"),
+                       round_money(F.col("_invoice")).alias("invoice_value"),
+                       exact_ratio(round_money(F.col("_discount")), round_money(F.col("_gross")), 4)
+                       .alias("discount_share"))
+            .orderBy(F.asc_nulls_last("month_start_date")))

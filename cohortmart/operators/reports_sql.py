@@ -63,3 +63,42 @@ SPEND_BY_CHANNEL_MONTH_SQL = _report(f"""
 SELECT d.year_month, m.channel, CAST(count(*) AS BIGINT) AS row_count, {money("sum(m.spend)")} AS spend
 FROM fact_marketing_daily m LEFT JOIN dim_date d ON d.date = m.spend_date
 GROUP BY 1, 2""")
+
+COHORT_REVENUE_SQL = KPI_CTE + f""",
+cm AS (
+    SELECT o.customer_id, CAST(date_trunc('month', o.transaction_date) AS DATE) AS m,
+           sum(o.order_revenue) AS revenue
+    FROM clean_orders o WHERE o.customer_id IS NOT NULL AND o.transaction_date IS NOT NULL
+    GROUP BY 1, 2
+),
+per AS (
+    SELECT f.cohort_month,
+           CAST(12 * (year(cm.m) - year(f.cohort_month)) + (month(cm.m) - month(f.cohort_month)) AS INTEGER)
+               AS month_index,
+           CAST(count(*) AS BIGINT) AS active_customers, sum(cm.revenue) AS revenue
+    FROM cm JOIN first_purchase f ON f.customer_id = cm.customer_id
+    GROUP BY 1, 2
+),
+cum AS (
+    SELECT p.*, s.active_customers AS cohort_customers,
+           sum(p.revenue) OVER (PARTITION BY p.cohort_month ORDER BY p.month_index
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+    FROM per p JOIN per s ON s.cohort_month = p.cohort_month AND s.month_index = 0
+)
+SELECT cohort_month, month_index, active_customers, cohort_customers, {money("revenue")} AS revenue,
+       {money("cumulative")} AS cumulative_revenue,
+       {ratio("cumulative", "cohort_customers", 2)} AS revenue_per_cohort_customer
+FROM cum ORDER BY cohort_month, month_index"""
+
+COUPON_DISCOUNT_BY_MONTH_SQL = _report(f"""
+SELECT month_start_date, lines, discounted_lines, {money("gross")} AS gross_value, {money("discount")} AS discount_value,
+       {money("invoice")} AS invoice_value,
+       {ratio(money("discount"), money("gross"), 4, den_scale=2)} AS discount_share
+FROM (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start_date,
+             CAST(count(*) AS BIGINT) AS lines,
+             CAST(count(*) FILTER (WHERE discount_rate_applied > 0) AS BIGINT) AS discounted_lines,
+             sum(CAST(quantity AS DECIMAL(38,0)) * avg_price) AS gross,
+             sum(CAST(quantity AS DECIMAL(38,0)) * avg_price * discount_rate_applied) AS discount,
+             sum(invoice_value) AS invoice
+      FROM fact_sales_line GROUP BY 1)
+ORDER BY month_start_date NULLS LAST""")
