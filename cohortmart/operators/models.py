@@ -41,7 +41,8 @@ def cutoff_date(orders: DataFrame, horizon_months: int = HORIZON_MONTHS):
 
 def customer_features(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """One row per customer with RFM-style features over clean orders before `as_of`."""
-    known = _known_orders(orders).filter(F.col("transaction_date") < F.lit(as_of))
+    known = _known_orders(orders).filter(F.col("transaction_date") < F.lit(as_of)) \
+        .withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0.0)))
     recent = F.col("transaction_date") >= F.date_sub(F.lit(as_of), 90)
     feats = known.groupBy("customer_id").agg(
         F.count("*").cast("double").alias("orders"),
@@ -54,7 +55,8 @@ def customer_features(orders: DataFrame, customers: DataFrame, as_of) -> DataFra
     ).withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
     tenure = (customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.max("tenure_months").cast("double").alias("tenure_months")))
-    return feats.join(tenure, "customer_id", "left").fillna({"tenure_months": 0.0})
+    # Orders whose lines all lack a price have no revenue; such features count as 0.
+    return feats.join(tenure, "customer_id", "left").fillna(0.0, subset=FEATURES)
 
 
 def customer_targets(orders: DataFrame, start, horizon_months: int = HORIZON_MONTHS) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortmart.operators import kpis, mart, staging
 from cohortmart.operators.keys import PrimaryKeyViolation, enforce_primary_key, key_violations
 from cohortmart.sources.csv import read_source_csv_stream
+from cohortmart.streaming.order_state import keyed_orders, priced_stream, reduce_null_id_lines
 from cohortmart.streaming.store import IncrementalStore, apply_sales_batch, touched_lines
 
 
@@ -41,13 +42,36 @@ def ingest_sales(spark: SparkSession, source_dir: str, store: IncrementalStore,
 
 def upsert_orders(spark: SparkSession, source_dir: str, store: IncrementalStore, checkpoint: str,
                   stg_tax: DataFrame, stg_coupons: DataFrame, after_batch=None, available_now: bool = True):
-    """Price each arriving sales file and merge it into the order table by transaction id."""
-    def apply(batch: DataFrame, batch_id: int):
-        apply_sales_batch(store, batch, batch_id, stg_tax, stg_coupons)
+    """Price each arriving sales file and merge it into the order table by transaction id.
+
+    Two queries read the same files: one merges lines with a transaction id in
+    keyed streaming state and writes the touched orders' new versions; the
+    other stores lines without an id in reduced form. `after_batch(batch_id)`
+    runs after each batch of the keyed query, and once more at the end.
+    """
+    lines = priced_stream(read_source_csv_stream(spark, source_dir, "online_sales"), stg_tax, stg_coupons)
+
+    def write_versions(batch: DataFrame, batch_id: int):
+        store.write_batch("fact_orders_versions", batch, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
-    return _run(read_source_csv_stream(spark, source_dir, "online_sales"), apply, checkpoint, available_now)
+    def write_null_ids(batch: DataFrame, batch_id: int):
+        store.write_batch("null_id_lines", reduce_null_id_lines(batch), batch_id)
+
+    keyed = (keyed_orders(lines).writeStream.outputMode("update").foreachBatch(write_versions)
+             .option("checkpointLocation", f"{checkpoint}/keyed"))
+    null_ids = lines.writeStream.foreachBatch(write_null_ids).option("checkpointLocation", f"{checkpoint}/null_ids")
+    if not available_now:
+        return [keyed.start(), null_ids.start()]
+    queries = [keyed.trigger(availableNow=True).start(), null_ids.trigger(availableNow=True).start()]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
+    if after_batch is not None and store.exists("fact_orders_versions"):
+        after_batch(None)
+    return queries
 
 
 def maintain_kpi(spark: SparkSession, source_dir: str, store: IncrementalStore, checkpoint: str,
@@ -60,7 +84,7 @@ def maintain_kpi(spark: SparkSession, source_dir: str, store: IncrementalStore,
     """
     build = KPI_FROM_ORDERS[kpi]
 
-    def refresh(batch_id: int):
+    def refresh(batch_id):
         build(store.current_orders(upto=batch_id)).write.mode("overwrite").parquet(store.path(f"results/{kpi}"))
 
     return upsert_orders(spark, source_dir, store, checkpoint, stg_tax, stg_coupons, refresh, available_now)
@@ -95,18 +119,13 @@ def maintain_marketing_efficiency(spark: SparkSession, sales_dir: str, spend_dir
         store.write_batch("fact_marketing_daily", mart.fact_marketing_daily(stg), batch_id)
         refresh()
 
-    def apply_sales(batch: DataFrame, batch_id: int):
-        apply_sales_batch(store, batch, batch_id, stg_tax, stg_coupons)
-        refresh()
-
-    sales = read_source_csv_stream(spark, sales_dir, "online_sales").writeStream.foreachBatch(apply_sales) \
-        .option("checkpointLocation", f"{checkpoint}/sales").trigger(availableNow=True).start()
     spend = read_source_csv_stream(spark, spend_dir, "marketing_spend").writeStream.foreachBatch(apply_spend) \
         .option("checkpointLocation", f"{checkpoint}/spend").trigger(availableNow=True).start()
-    for q in (sales, spend):
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    upsert_orders(spark, sales_dir, store, f"{checkpoint}/sales", stg_tax, stg_coupons,
+                  after_batch=lambda batch_id: refresh())
+    spend.awaitTermination()
+    if spend.exception():
+        raise spend.exception()
     refresh()
 
 
