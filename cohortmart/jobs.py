@@ -51,15 +51,13 @@ class StoredLayers:
             ("fact_marketing_daily", lambda: mart.fact_marketing_daily(stg["stg_marketing_spend"])),
         ]
         with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda item: self._store_mart(item[0], item[1]()), first))
-        self._store_mart("fact_orders", mart.fact_orders(wh.table("mart", "fact_sales_line")))
-
-    def _store_mart(self, name: str, df: DataFrame) -> None:
-        stored = self.warehouse.replace("mart", name, df)
-        if name in MART_KEYS:
-            bad = keys.key_violations(stored, name, MART_KEYS[name]).count()
-            if bad:
-                log.warning("%s: %d key values break the key (%s)", name, bad, ", ".join(MART_KEYS[name]))
+            list(pool.map(lambda item: wh.replace("mart", item[0], item[1]()), first))
+        wh.replace("mart", "fact_orders", mart.fact_orders(wh.table("mart", "fact_sales_line")))
+        # All five key checks run as one job over the stored tables; violations are reported, not raised.
+        per_table = keys.primary_key_violations(self.mart).groupBy("table_name").count().collect()
+        for row in per_table:
+            log.warning("%s: %d key values break the key (%s)", row.table_name, row["count"],
+                        ", ".join(MART_KEYS[row.table_name]))
 
     @property
     def staging(self) -> dict:
