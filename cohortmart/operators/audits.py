@@ -35,10 +35,13 @@ def check_row_count_parity(raw: dict, staging: dict) -> DataFrame:
     """Raw against staged row counts for the five sources, ordered by table name."""
     frames = []
     for name, stg_name in STAGING_OF.items():
-        r = raw[name].agg(F.count("*").alias("raw_rows"))
-        s = staging[stg_name].agg(F.count("*").alias("staging_rows"))
-        frames.append(r.crossJoin(s).select(F.lit(name).alias("table_name"), "raw_rows", "staging_rows"))
-    counts = reduce(DataFrame.unionByName, frames)
+        frames.append(raw[name].agg(F.count("*").alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit("raw").alias("layer"), "n"))
+        frames.append(staging[stg_name].agg(F.count("*").alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit("staging").alias("layer"), "n"))
+    counts = (reduce(DataFrame.unionByName, frames).groupBy("table_name")
+              .agg(F.sum(F.when(F.col("layer") == "raw", F.col("n"))).cast("bigint").alias("raw_rows"),
+                   F.sum(F.when(F.col("layer") == "staging", F.col("n"))).cast("bigint").alias("staging_rows")))
     diff = F.col("staging_rows") - F.col("raw_rows")
     return (counts.select("table_name", "raw_rows", "staging_rows", diff.alias("diff"),
                           F.when(diff == 0, "PASS").otherwise("FAIL").alias("check_status"))

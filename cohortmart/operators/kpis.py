@@ -193,16 +193,18 @@ def _bucket_sort(buckets) -> F.Column:
 def customer_order_buckets(lifetime: DataFrame, buckets=None) -> DataFrame:
     """Customers and revenue by order-count bucket, with shares of both totals.
 
-    The shares need grand totals; they come from a one-row aggregate of the at
-    most six bucket rows, joined back, so no window gathers data into one task.
+    The shares need grand totals over the at most six bucket rows, so a window
+    over all of them is one tiny partition whatever the input size.
     """
     buckets = buckets or ORDER_BUCKETS
     labels = F.create_map(*[x for b in buckets for x in (F.lit(b[0]), F.lit(b[1]))])
     per_bucket = (lifetime.groupBy(_bucket_sort(buckets).alias("bucket_sort"))
                   .agg(F.count("*").alias("customer_count"),
                        round_money(F.sum("lifetime_revenue")).alias("revenue")))
-    totals = per_bucket.agg(F.sum("customer_count").alias("_all_customers"), F.sum("revenue").alias("_all_revenue"))
-    return (per_bucket.crossJoin(totals)
+    everything = Window.partitionBy()
+    totals = (per_bucket.withColumn("_all_customers", F.sum("customer_count").over(everything))
+              .withColumn("_all_revenue", F.sum("revenue").over(everything)))
+    return (totals
             .select(F.col("bucket_sort").cast("int").alias("bucket_sort"),
                     labels[F.col("bucket_sort")].alias("order_bucket"),
                     "customer_count", "revenue",

@@ -23,7 +23,14 @@ def dataset_profile(stg_sales: DataFrame, stg_spend: DataFrame) -> DataFrame:
         F.count_distinct("product_category").alias("categories"),
     )
     spend = stg_spend.agg(F.count("*").alias("spend_records"))
-    return sales.crossJoin(spend)
+    # Two one-row aggregates side by side: union them with NULL padding, then take each column's value.
+    cols = sales.columns + spend.columns
+    padded = (sales.select(*sales.columns, F.lit(None).cast("bigint").alias("spend_records"))
+              .unionByName(spend.select(*[F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in sales.columns],
+                                        "spend_records")))
+    return padded.agg(*[F.max(c).alias(c) for c in cols]).select(
+        "first_date", "last_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                     for c in cols if c not in ("first_date", "last_date")])
 
 
 def conflict_distribution(orders: DataFrame) -> DataFrame:
