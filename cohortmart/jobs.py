@@ -25,7 +25,7 @@ from cohortmart.sources.warehouse import Warehouse, default_root
 log = logging.getLogger(__name__)
 
 _LOCK = threading.Lock()
-_STORED = {}  # warehouse root -> StoredLayers
+_STORED = {}  # (application id, warehouse root) -> StoredLayers
 
 
 class StoredLayers:
