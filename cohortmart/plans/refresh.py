@@ -10,6 +10,7 @@ they were.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,14 @@ def full_refresh(spark: SparkSession, sources: dict, wh: Warehouse) -> DataFrame
     `sources` maps each raw table name to its file or folder of files.
     """
     wh.create_layers()
-    raw = {name: load_source(spark, wh, name, sources[name]) for name in RAW_SCHEMAS}
-    stg = {n: wh.replace("staging", n, df) for n, df in build_staging(raw).items()}
+    # Loads and staging tables are independent of each other and run as concurrent jobs;
+    # mart tables follow one by one so that a key violation stops before the later ones.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loaded = list(pool.map(lambda name: load_source(spark, wh, name, sources[name]), RAW_SCHEMAS))
+        raw = dict(zip(RAW_SCHEMAS, loaded))
+        staged = build_staging(raw)
+        stored = list(pool.map(lambda item: wh.replace("staging", *item), staged.items()))
+        stg = dict(zip(staged, stored))
     for name, build in mart_builders(stg, wh):
         replace_checked(wh, name, build())
     wh.publish(kpi_views(wh))
