@@ -35,19 +35,26 @@ def customer_links(stg_sales: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) where label is the smallest node id (byte order) of the node's component."""
+    """(node, label) where label is the smallest node id (byte order) of the node's component.
+
+    Each round carries the previous label through the propagation aggregate, so
+    whether anything changed is read from the checkpointed round itself.
+    """
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("src").alias("label")).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         offers = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
-                  .select(F.col("src").alias("node"), F.col("offer").alias("label")))
-        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = (new.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .filter(F.col("label") != F.col("old")).count())
-        labels = new
+                  .select(F.col("src").alias("node"), F.col("offer").alias("label"),
+                          F.lit(None).cast("string").alias("old")))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        spread = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        via = spread.select(F.col("node").alias("label"), F.col("label").alias("via"))
+        jumped = (spread.join(via, "label", "left")
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
+                          "old"))
+        new = jumped.withColumn("changed", F.col("label") != F.col("old")).checkpoint(eager=True)
+        changed = new.filter(F.col("changed")).count()
+        labels = new.select("node", "label")
         log.info("identity groups: round %d, %d labels changed", round_no, changed)
         if changed == 0:
             return labels
