@@ -127,3 +127,14 @@ def test_repeated_lookup_multiplies_lines(spark):
     from cohortmart.operators.keys import primary_key_violations
     bad = [tuple(r) for r in primary_key_violations(layers.mart).filter("table_name = 'fact_sales_line'").collect()]
     assert bad == [("fact_sales_line", "T1", "QXA", "repeated key", 4)]
+
+
+def test_profile_and_parity_on_empty_tables(spark):
+    from cohortmart.operators import audits, reports
+    layers = Layers(raw_frames(spark))
+    profile = [tuple(r) for r in reports.dataset_profile(layers.stg_online_sales, layers.stg_marketing_spend)
+               .collect()]
+    assert profile == [(None, None, 0, 0, 0, 0, 0)]
+    parity = [tuple(r) for r in audits.check_row_count_parity(layers.raw, layers.staging).collect()]
+    assert parity == [(n, 0, 0, 0, "PASS") for n in
+                      ["customer_data", "discount_coupon", "marketing_spend", "online_sales", "tax_amount"]]
