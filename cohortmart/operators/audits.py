@@ -19,7 +19,7 @@ def _status(count_col) -> F.Column:
     return F.when(count_col == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
-def _checks(rows) -> DataFrame:
+def _union_checks(rows) -> DataFrame:
     """Union of (check_name, count) one-row frames with the verdict added."""
     frames = [df.select(F.lit(name).alias("check_name"), F.col("n").cast("bigint").alias("n"))
               for name, df in rows]
@@ -87,7 +87,7 @@ def check_referential_integrity(mart: dict) -> DataFrame:
         ("fact_marketing_daily: spend_date missing in dim_date",
          _orphans(daily, "spend_date", mart["dim_date"], "date")),
     ]
-    return _finish(_checks(rows), "orphan_rows")
+    return _finish(_union_checks(rows), "orphan_rows")
 
 
 def _repeated_keys(df: DataFrame, keys) -> DataFrame:
@@ -110,7 +110,7 @@ def check_keys(mart: dict) -> DataFrame:
          _repeated_keys(mart["fact_marketing_daily"], ["spend_date", "channel"])),
         ("dim_customer: duplicate customer_id", _repeated_keys(mart["dim_customer"], ["customer_id"])),
     ]
-    return _finish(_checks(rows), "bad_rows")
+    return _finish(_union_checks(rows), "bad_rows")
 
 
 def check_value_sanity(mart: dict) -> DataFrame:
@@ -131,7 +131,7 @@ def check_value_sanity(mart: dict) -> DataFrame:
         ("fact_orders: order_revenue < 0", orders),
         ("fact_marketing_daily: spend < 0", daily),
     ]
-    return _finish(_checks(rows), "bad_rows")
+    return _finish(_union_checks(rows), "bad_rows")
 
 
 def check_marketing_completeness(marketing_daily: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def check_marketing_completeness(marketing_daily: DataFrame) -> DataFrame:
         ("fact_marketing_daily: spend_date missing Online or Offline", per_day),
         ("fact_marketing_daily: unknown channel value", unknown),
     ]
-    return _finish(_checks(rows), "bad_rows")
+    return _finish(_union_checks(rows), "bad_rows")
 
 
 def data_quality_audit(raw: dict, staging: dict, mart: dict) -> DataFrame:
