@@ -15,16 +15,14 @@ from cohortmart.llm.text import let, strip_blanks
 
 PARTS = 3
 #: Cells of the stored sketch, and of the larger ones built in turn when peeling fails.
-SIZES = (120, 960, 7680)
+SIZES = (60, 600, 6000)
 ROUNDS = 16
-#: Paragraphs end at line breaks, and long ones after a sentence.
-BREAK = r"\n|(?<=[.!?])[\x20\x09-\x0D]+"
 STATE = "struct<cells:array<struct<at:int,n:int,value:bigint,check:int>>,found:array<struct<n:int,value:bigint>>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs; none for NULL, empty or blank texts."""
-    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), BREAK, -1), strip_blanks)
+    """Distinct 64-bit digests of a text's paragraphs, its lines; none for NULL, empty or blank texts."""
+    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), strip_blanks)
     return F.array_distinct(F.transform(F.filter(pieces, lambda x: x != ""), lambda x: F.xxhash64(x)))
 
 

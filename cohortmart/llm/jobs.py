@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmart.llm import chat, fingerprints, quality_rules
+from cohortmart.llm import chat, fingerprints, quality_classifier, quality_rules
 from cohortmart.llm.line_dedup import drop_common_lines
 from cohortmart.llm.mixing import mix, source_targets
+from cohortmart.llm.ngram_join import similar_documents
 from cohortmart.llm.packing import cut_documents, pack
 from cohortmart.llm.storage import new_folder
 from cohortmart.llm.text import word_count
@@ -131,3 +132,18 @@ def fingerprint_pairs(versions: DataFrame) -> DataFrame:
         fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         *[fingerprints.likeness(F.col(f"{other}_difference"), F.col("own"), F.col(other)).alias(f"near_{other}")
           for other in ("edited", "next")])
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 % of their runs of three words, directly or through others."""
+    return similar_documents(read(spark, folder, "documents").select("doc_id", "text"), words=3, percent=90)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside the held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
+    scored = quality_classifier.score(docs, quality_classifier.train(docs.join(labels, "doc_id")))
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
