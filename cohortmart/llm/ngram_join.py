@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.llm.components import connected_components
-from cohortmart.llm.storage import stored
+from cohortmart.llm.storage import stored, stored_side
 
 #: Limits for one side of a block: documents, and n-grams in all of them.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 1_000, 200_000
@@ -59,7 +59,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, id_col: s
     """(node, root, linked) for every set with links in a block: one that it hangs together with, and its linked rows."""
     buckets = sets.select("node", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = buckets.join(shared.select("bucket", "low"), "bucket").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    near = buckets.join(stored_side(shared.select("bucket", "low"), "shared"), "bucket").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(near)
 
     chosen = groups.join(sets, "node").groupBy("node", "component").agg(
@@ -69,7 +69,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, id_col: s
         F.ceil(F.sum("n") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("slots"))
     chosen = chosen.join(size, "component").withColumn("slot", F.pmod(F.xxhash64("node"), F.col("slots")).cast("int"))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    found = chosen.drop("n", "slots").join(texts, F.col("id").eqNullSafe(F.col("_id")))
+    found = texts.join(stored_side(chosen.drop("n", "slots"), "chosen"), F.col("id").eqNullSafe(F.col("_id")))
     ngrams = _with_ngrams(found.select("node", "component", "copies", "slot", "text"), words)
     # Where ids repeat, another row's text may have come along; each set is taken once.
     ngrams = ngrams.groupBy("node").agg(*[F.first(c).alias(c) for c in ("component", "copies", "slot", "ngrams")])

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers each that every executor can hold, about 100 MB at most.
+SENT_WHOLE_ROWS = 1_000_000
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,3 +36,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_folder(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_side(df: DataFrame, purpose: str) -> DataFrame:
+    """The stored `df` as one side of a join, for rows of a few numbers each.
+
+    Its rows are counted first: up to `SENT_WHOLE_ROWS` go to every executor, so that the other side needs no shuffle.
+    Beyond that Spark plans an ordinary join.
+    """
+    table = stored(df, purpose)
+    return F.broadcast(table) if table.count() <= SENT_WHOLE_ROWS else table

@@ -14,7 +14,7 @@ from cohortmart.llm.line_dedup import drop_common_lines
 from cohortmart.llm.mixing import mix, source_targets
 from cohortmart.llm.ngram_join import similar_documents
 from cohortmart.llm.packing import cut_documents, pack
-from cohortmart.llm.storage import stored
+from cohortmart.llm.storage import stored, stored_side
 from cohortmart.llm.text import word_count, words_of
 
 
@@ -34,9 +34,9 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 % of its runs of five words."""
     groups = similar_documents(docs, words=5, percent=80)
-    copies = stored(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "copies")
+    copies = stored_side(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "copies")
     left = docs.join(copies, "doc_id", "left_anti")
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    repeated = stored_side(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     once = left.join(repeated, "doc_id", "left_anti")
     return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
