@@ -132,7 +132,7 @@ def stg_marketing_spend(spark, tables_dir):
 
 # mart
 def dim_date(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "dim_date")
+    return _write_mart(spark, tables_dir, "dim_date").orderBy("date")
 
 
 def dim_customer(spark, tables_dir):

@@ -10,13 +10,13 @@ to cut lineage, so a lost executor only redoes one round.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-MAX_ROUNDS = 64
 
 
 def customer_links(stg_sales: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def customer_links(stg_sales: DataFrame) -> DataFrame:
     return both.groupBy("src", "dst").agg(F.count("*").alias("_n")).select("src", "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node id (byte order) of the node's component.
 
     Each round carries the previous label through the propagation aggregate, so
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("src").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
                   .select(F.col("src").alias("node"), F.col("offer").alias("label"),
                           F.lit(None).cast("string").alias("old")))
@@ -58,12 +58,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         log.info("identity groups: round %d, %d labels changed", round_no, changed)
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def conflict_customer_groups(stg_sales: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def conflict_customer_groups(stg_sales: DataFrame) -> DataFrame:
     """customer_id, group_id (smallest id of its group) and group_size, for every linked id."""
-    labels = connected_components(customer_links(stg_sales), max_rounds)
+    labels = connected_components(customer_links(stg_sales))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("customer_id"), F.col("label").alias("group_id"),

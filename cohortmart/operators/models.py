@@ -130,14 +130,13 @@ def churn_probability_model(orders: DataFrame, customers: DataFrame,
 
 
 def daily_revenue_and_spend(orders: DataFrame, marketing_daily: DataFrame) -> DataFrame:
-    """One row per spend day: clean revenue that day and spend per channel."""
-    revenue = (clean_orders(orders).filter(F.col("transaction_date").isNotNull())
-               .groupBy(F.col("transaction_date").alias("day"))
+    """One row per day with revenue or spend, NULL for orders without a date: clean revenue and spend per channel."""
+    revenue = (clean_orders(orders).groupBy(F.col("transaction_date").alias("day"))
                .agg(F.sum("order_revenue").cast("double").alias("revenue")))
     spend = (marketing_daily.filter(F.col("spend_date").isNotNull()).groupBy(F.col("spend_date").alias("day"))
              .agg(F.sum(F.when(F.col("channel") == "Online", F.col("spend"))).cast("double").alias("online"),
                   F.sum(F.when(F.col("channel") == "Offline", F.col("spend"))).cast("double").alias("offline")))
-    return (spend.join(revenue, "day", "left")
+    return (spend.join(revenue, "day", "full")
             .fillna({"revenue": 0.0, "online": 0.0, "offline": 0.0}))
 
 

@@ -3,10 +3,9 @@
 Order: create layers, load raw, write staging, build and key-check the mart
 table by table, publish the 14 KPI views, run the audits. Each layer is built
 from the stored layer below it, so lineage is cut at every layer and a lost
-executor only recomputes from the last stored table. A keyed mart table is
-checkpointed once, its key checked on the stored rows, and only then written;
-a violation stops the run and leaves that table, later tables and the views as
-they were.
+executor only recomputes from the last stored table. Broken keys are reported
+with the table's row count, and the table keeps every row. A strict run stops
+on one before it replaces any mart table or view.
 """
 
 import logging
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmart.operators import audits, mart, staging
-from cohortmart.operators.keys import enforce_primary_key
+from cohortmart.operators.keys import enforce_primary_key, key_violations
 from cohortmart.plans.build import KPI_NAMES, MartKpis
 from cohortmart.schemas import MART_KEYS, RAW_SCHEMAS, STAGING_OF
 from cohortmart.sources.csv import load_source
@@ -45,28 +44,19 @@ def build_staging(raw: dict) -> dict:
     return {stg: STAGING_BUILDERS[stg](raw[name]) for name, stg in STAGING_OF.items()}
 
 
-def mart_builders(stg: dict, wh: Warehouse) -> list:
-    """(name, builder) in build order; facts read the stored tables built before them."""
+def mart_builders(stg: dict, built: dict) -> list:
+    """(name, builder) in build order; `built` holds the tables built so far."""
     return [
         ("dim_date", lambda: mart.dim_date(stg["stg_online_sales"])),
         ("dim_customer", lambda: mart.dim_customer(stg["stg_customer_data"])),
         ("dim_product", lambda: mart.dim_product(stg["stg_online_sales"])),
         ("fact_sales_line", lambda: mart.fact_sales_line(stg["stg_online_sales"], stg["stg_tax_amount"],
                                                          stg["stg_discount_coupon"])),
-        ("fact_orders", lambda: mart.fact_orders(wh.table("mart", "fact_sales_line"))),
+        ("fact_orders", lambda: mart.fact_orders(built["fact_sales_line"])),
         ("fact_marketing_daily", lambda: mart.fact_marketing_daily(stg["stg_marketing_spend"])),
     ]
 
 
-def replace_checked(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """Materialise once, check the primary key on the stored rows, then replace the mart table."""
-    if name not in MART_KEYS:
-        return wh.replace("mart", name, df)
-    stored = df.checkpoint(eager=True)
-    enforce_primary_key(stored, name, MART_KEYS[name])
-    return wh.replace("mart", name, stored)
-
-
 def kpi_views(wh: Warehouse) -> dict:
     """View name -> builder of the KPI over the current mart tables."""
     def build(name):
@@ -85,32 +75,51 @@ def publish_kpi_views(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def full_refresh(spark: SparkSession, sources: dict, wh: Warehouse) -> DataFrame:
-    """Rebuild raw, staging and mart from the source files; returns (table_name, row_count) per table written.
+def full_refresh(spark: SparkSession, sources: dict, wh: Warehouse, strict: bool = False) -> DataFrame:
+    """Rebuild raw, staging and mart from the source files.
+
+    Returns (table_name, row_count, key_violations) per table written; key_violations is NULL for tables without a key.
+    With `strict` a broken key raises PrimaryKeyViolation, and mart and views keep their earlier contents.
 
     `sources` maps each raw table name to its file or folder of files.
     """
     wh.create_layers()
-    # Loads and staging tables are independent of each other and run as concurrent jobs;
-    # mart tables follow one by one so that a key violation stops before the later ones.
+    # Loads and staging tables are independent of each other and run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=4) as pool:
         loaded = list(pool.map(lambda name: load_source(spark, wh, name, sources[name]), RAW_SCHEMAS))
         raw = dict(zip(RAW_SCHEMAS, loaded))
         staged = build_staging(raw)
         stored = list(pool.map(lambda item: wh.replace("staging", *item), staged.items()))
         stg = dict(zip(staged, stored))
-    for name, build in mart_builders(stg, wh):
-        replace_checked(wh, name, build())
+    layers = {}
+    for name, build in mart_builders(stg, layers):
+        layers[name] = build().checkpoint(eager=True) if strict else wh.replace("mart", name, build())
+        if strict and name in MART_KEYS:
+            enforce_primary_key(layers[name], name, MART_KEYS[name])
+    if strict:
+        layers = {name: wh.replace("mart", name, df) for name, df in layers.items()}
     wh.publish(kpi_views(wh))
-    layers = {n: wh.table("mart", n) for n, _ in mart_builders(stg, wh)}
     audit = audits.data_quality_audit(raw, stg, layers)
     audit_path = f"{wh.root}/audit/data_quality_audit"
     audit.write.mode("overwrite").parquet(audit_path)
     failed = spark.read.parquet(audit_path).filter(F.col("check_status") == "FAIL").count()
     if failed:
         log.warning("data quality audit: %d of 25 checks FAIL (see %s)", failed, audit_path)
-    written = ([("raw", n) for n in RAW_SCHEMAS] + [("staging", n) for n in STAGING_OF.values()]
-               + [("mart", n) for n, _ in mart_builders(stg, wh)])
-    counts = [wh.table(layer, n).agg(F.count("*").alias("row_count"))
-              .select(F.lit(f"{layer}.{n}").alias("table_name"), "row_count") for layer, n in written]
-    return reduce(DataFrame.unionByName, counts)
+    tables = ({f"raw.{n}": wh.table("raw", n) for n in RAW_SCHEMAS}
+              | {f"staging.{n}": wh.table("staging", n) for n in STAGING_OF.values()}
+              | {f"mart.{n}": df for n, df in layers.items()})
+    return table_report(tables)
+
+
+def table_report(tables: dict) -> DataFrame:
+    """Rows of each table, named by layer, and the key values that break its key (NULL without a key)."""
+    def report(name, df):
+        rows = df.agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(name))
+        short = name.removeprefix("mart.")
+        if short not in MART_KEYS:
+            return rows.select("table_name", "row_count", F.lit(None).cast("bigint").alias("key_violations"))
+        broken = (key_violations(df, short, MART_KEYS[short]).agg(F.count("*").alias("key_violations"))
+                  .withColumn("table_name", F.lit(name)))
+        return rows.join(broken, "table_name").select("table_name", "row_count", "key_violations")
+
+    return reduce(DataFrame.unionByName, [report(*item) for item in tables.items()])

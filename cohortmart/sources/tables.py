@@ -15,7 +15,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def spread(df: DataFrame, column: str) -> DataFrame:
-    """Hash-spread an under-split scan over the session's parallelism.
+    """Spread an under-split scan over the session's parallelism.
 
     A file written as one huge row group is read by a single task, which would
     then run all per-row cleaning and pricing alone. At cluster scale a table
@@ -29,9 +29,14 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     return df
 
 
+def read_in_row_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw table, conformed to its schema, with its rows in the order in which they are stored."""
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
+
+
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table stored as `<folder>/<name>.parquet`, conformed to its fixed schema."""
-    df = conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
+    df = read_in_row_order(spark, folder, name)
     return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
 
 

@@ -9,6 +9,7 @@ session's checkpoint folder, which the cluster names.
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "staging", "mart")
@@ -81,6 +82,8 @@ class Warehouse:
         for name, build in self._views().items():
             try:
                 build().createOrReplaceTempView(name)
-            except Exception:
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 # A view over a table not built yet is published once that table exists.
                 self.spark.catalog.dropTempView(name)

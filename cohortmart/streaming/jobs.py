@@ -9,12 +9,14 @@ scheduled runs; without it the query keeps running as files arrive.
 """
 
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmart.operators import kpis, mart, staging
 from cohortmart.operators.keys import PrimaryKeyViolation, enforce_primary_key, key_violations
+from cohortmart.plans.refresh import table_report
 from cohortmart.sources.csv import read_source_csv_stream
 from cohortmart.streaming.order_state import keyed_orders, priced_stream, reduce_null_id_lines
 from cohortmart.streaming.store import IncrementalStore, apply_sales_batch, touched_lines
@@ -130,36 +132,42 @@ def maintain_marketing_efficiency(spark: SparkSession, sales_dir: str, spend_dir
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str, store: IncrementalStore, checkpoint: str,
-                        static_raw: dict, available_now: bool = True):
-    """Bring staging and every mart table up to date file by file, checking keys before each file is applied.
+                        static_raw: dict, available_now: bool = True, strict: bool = False):
+    """Bring staging and every mart table up to date file by file.
 
     Customers, coupons, tax and spend are complete from the start and built
     once. For each sales file the new lines are priced and their keys checked
     against all lines so far; dim_date and dim_product gain only values not
-    seen before. A violating file raises before anything of it is written, so
-    the tables stay as after the previous file.
+    seen before. With `strict` a file that breaks a key raises before anything
+    of it is written, so the tables stay as after the previous file; otherwise
+    broken keys only show in `incremental_table_counts`.
     """
     stg_tax = staging.stg_tax_amount(static_raw["tax_amount"])
     stg_coupons = staging.stg_discount_coupon(static_raw["discount_coupon"])
     customers = mart.dim_customer(staging.stg_customer_data(static_raw["customer_data"]))
-    enforce_primary_key(customers, "dim_customer", ["customer_id"])
+    if strict:
+        enforce_primary_key(customers, "dim_customer", ["customer_id"])
     customers.write.mode("overwrite").parquet(store.path("dim_customer"))
     daily = mart.fact_marketing_daily(staging.stg_marketing_spend(static_raw["marketing_spend"]))
-    enforce_primary_key(daily, "fact_marketing_daily", ["spend_date", "channel"])
+    if strict:
+        enforce_primary_key(daily, "fact_marketing_daily", ["spend_date", "channel"])
     daily.write.mode("overwrite").parquet(store.path("fact_marketing_daily"))
 
     def apply(batch: DataFrame, batch_id: int):
         stg = staging.stg_online_sales(batch)
         earlier = batch_id > 0 and store.exists("fact_sales_line")
         history = store.read("fact_sales_line", upto=batch_id - 1) if earlier else None
-        _check_new_lines(mart.fact_sales_line(stg, stg_tax, stg_coupons), history)
         products = mart.dim_product(stg)
         known = store.read("dim_product", upto=batch_id - 1) if earlier else None
-        _check_new_products(products, known)
+        if strict:
+            _check_new_lines(mart.fact_sales_line(stg, stg_tax, stg_coupons), history)
+            _check_new_products(products, known)
         apply_sales_batch(store, batch, batch_id, stg_tax, stg_coupons)
         dates = mart.dim_date(stg)
         if known is not None:
-            products = products.join(known, ["product_sku", "product_description", "product_category"], "left_anti")
+            columns = ["product_sku", "product_description", "product_category"]
+            same = reduce(lambda a, b: a & b, [products[c].eqNullSafe(known[c]) for c in columns])
+            products = products.join(known, same, "left_anti")
             seen = store.read("dim_date", upto=batch_id - 1).select(F.col("date").alias("_seen"))
             dates = dates.join(seen, dates["date"].eqNullSafe(seen["_seen"]), "left_anti")
         store.write_batch("dim_product", products, batch_id)
@@ -183,7 +191,7 @@ def _check_new_products(products: DataFrame, known) -> None:
 
 
 def incremental_table_counts(store: IncrementalStore) -> DataFrame:
-    """Row count of each mart table as currently maintained by `incremental_refresh`."""
+    """Rows and broken keys of each mart table as currently maintained by `incremental_refresh`."""
     spark = store.spark
     tables = {
         "mart.dim_date": store.read("dim_date"),
@@ -193,9 +201,4 @@ def incremental_table_counts(store: IncrementalStore) -> DataFrame:
         "mart.fact_orders": store.current_orders(),
         "mart.fact_marketing_daily": spark.read.parquet(store.path("fact_marketing_daily")),
     }
-    frames = [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return table_report(tables)

@@ -94,10 +94,12 @@ def test_attribution_parts_add_up_to_revenue(spark, data_dir):
     out = models.marketing_attribution_model(mart["fact_orders"], mart["fact_marketing_daily"])
     per_month = out.groupBy("month_start_date").agg(
         (F.sum("attributed_revenue") + F.first("baseline_revenue")).alias("parts"))
-    daily = models.daily_revenue_and_spend(mart["fact_orders"], mart["fact_marketing_daily"])
-    actual = daily.groupBy(F.trunc("day", "month").alias("month_start_date")).agg(F.sum("revenue").alias("rev"))
-    for r in per_month.join(actual, "month_start_date").collect():
-        assert r.parts == pytest.approx(r.rev, abs=0.05)
+    actual = {r.month: float(r.revenue or 0) for r in kpis.clean_orders(mart["fact_orders"])
+              .groupBy(F.trunc("transaction_date", "month").alias("month")).agg(F.sum("order_revenue").alias("revenue")).collect()}
+    parts = {r.month_start_date: r.parts for r in per_month.collect()}
+    assert actual.keys() <= parts.keys()
+    for month, revenue in parts.items():
+        assert revenue == pytest.approx(actual.get(month, 0), abs=0.05)
 
 
 def test_lookups_are_broadcast_and_no_python_runs(spark, data_dir):

@@ -86,14 +86,25 @@ def test_full_refresh_twice_and_views_follow_the_mart(spark, scratch_dir):
     assert spark.sql("SELECT count(*) FROM mart.fact_orders").collect()[0][0] == 3
 
 
-def test_key_violation_stops_the_refresh(spark, scratch_dir):
+def test_key_violation_stops_a_strict_refresh(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     full_refresh(spark, write_sources(f"{scratch_dir}/src"), wh)
     repeated = dict(FILES, customer_data=FILES["customer_data"] + ["9,F,Westvale,11"],
                     online_sales=FILES["online_sales"] + ['12,O9,3/1/2019,A,"Mug, ""large""",Tools,1,10,0,no'])
     with pytest.raises(PrimaryKeyViolation) as err:
-        full_refresh(spark, write_sources(f"{scratch_dir}/src2", repeated), wh)
+        full_refresh(spark, write_sources(f"{scratch_dir}/src2", repeated), wh, strict=True)
     assert err.value.table_name == "dim_customer"
     assert wh.table("mart", "dim_customer").count() == 2
     assert wh.table("mart", "fact_orders").count() == 2
     assert wh.table("raw", "online_sales").count() == 4
+    assert spark.table("vw_exec_kpis").collect()[0].total_orders == 2
+
+
+def test_broken_key_is_reported_and_the_table_keeps_every_row(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    repeated = dict(FILES, customer_data=FILES["customer_data"] + ["9,F,Westvale,11"])
+    written = {r.table_name: (r.row_count, r.key_violations)
+               for r in full_refresh(spark, write_sources(f"{scratch_dir}/src", repeated), wh).collect()}
+    assert written["mart.dim_customer"] == (3, 1)
+    assert written["mart.fact_orders"] == (2, 0)
+    assert written["mart.dim_date"] == (2, None) and written["raw.customer_data"] == (3, None)
