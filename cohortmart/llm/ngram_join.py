@@ -12,12 +12,14 @@ block by block. Two things keep the blocks few and small:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,13 @@ from cohortmart.llm.storage import stored, stored_side
 
 #: Limits for one side of a block: documents, and n-grams in all of them.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 1_000, 200_000
-#: Columns of the incidence matrix that are multiplied at a time.
-COLUMNS = 4_096
+#: Columns of the incidence matrix that are multiplied at a time, and pairs that are added at a time.
+COLUMNS, PAIRS = 4_096, 1_000_000
+#: A column is sparse if at most one in so many sets has its n-gram.
+SPARSE = 12
+#: One side of a block. Its number has the band of sizes above and the slot in that band below this factor.
+SIDES = 1 << 32
+PACKED = "nodes array<long>, copies array<long>, sizes array<long>, ngrams binary, steps binary"
 
 
 def similar_documents(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,56 +64,82 @@ def similar_documents(docs: DataFrame, words: int, percent: int, id_col: str = "
 
 def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(node, root, linked) for every set with links in a block: one that it hangs together with, and its linked rows."""
-    buckets = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = buckets.join(stored_side(shared.select("bucket", "low"), "shared"), "bucket").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    # One row for each set, so that a bucket found twice has two different sets. Where a row is repeated as a whole,
+    # both copies stay; they only add buckets to look at.
+    repeated = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    repeated = stored_side(repeated.select("node", "first"), "repeated")
+    once = sets.where("n > 0").join(repeated, "node", "left").where("first is null or id = first")
+    buckets = once.select("node", F.explode("buckets").alias("bucket"))
+    shared = stored_side(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "shared")
+    near = stored(buckets.join(shared, "bucket"), "near")
+    lowest = stored_side(near.groupBy("bucket").agg(F.min("node").alias("low")), "lowest")
+    near = near.join(lowest, "bucket").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(near)
 
     chosen = groups.join(sets, "node").groupBy("node", "component").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"))
     chosen = stored(chosen, "chosen")
-    size = chosen.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("slots"))
-    chosen = chosen.join(size, "component").withColumn("slot", F.pmod(F.xxhash64("node"), F.col("slots")).cast("int"))
+    # Linked sets lie in the same band of sizes or in neighbouring ones, so no other blocks are made.
+    band = F.floor(F.ln("n") / (1.001 * max(math.log(100 / percent), 0.01)))
+    chosen = chosen.withColumn("band", band)
+    slots = chosen.groupBy("component", "band").agg(F.greatest(
+        F.ceil(F.sum("n") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("slots"))
+    slots = slots.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("band", "slots"))).alias("slots"))
+    slot = F.pmod(F.xxhash64("node"), F.col("slots")[F.col("band")])
+    chosen = chosen.join(slots, "component").withColumn("side", F.col("band") * SIDES + slot)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    found = texts.join(stored_side(chosen.drop("n", "slots"), "chosen"), F.col("id").eqNullSafe(F.col("_id")))
-    ngrams = _with_ngrams(found.select("node", "component", "copies", "slot", "text"), words)
+    found = texts.join(stored_side(chosen.drop("n", "band", "slots"), "chosen"), F.col("id").eqNullSafe(F.col("_id")))
+    ngrams = _with_ngrams(found.select("node", "component", "copies", "side", "text"), words)
     # Where ids repeat, another row's text may have come along; each set is taken once.
-    ngrams = ngrams.groupBy("node").agg(*[F.first(c).alias(c) for c in ("component", "copies", "slot", "ngrams")])
-    dealt = ngrams.join(size, "component").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
-    dealt = dealt.withColumns({"row_block": F.least("slot", "other"), "column_block": F.greatest("slot", "other")})
+    ngrams = ngrams.groupBy("node").agg(*[F.first(c).alias(c) for c in ("component", "copies", "side", "ngrams")])
+    sides = ngrams.groupBy("component", "side").applyInPandas(_packed, f"component long, side long, {PACKED}")
+    bands = F.array(*[F.floor(F.col("side") / SIDES) + i for i in (-1, 0, 1)])
+    others = F.flatten(F.transform(F.filter(bands, lambda x: F.map_contains_key("slots", x)), lambda x: F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("slots")[x] - 1), lambda i: x * SIDES + i)))
+    dealt = sides.join(slots, "component").withColumn("other", F.explode(others))
+    dealt = dealt.withColumns({"row_block": F.least("side", "other"), "column_block": F.greatest("side", "other")})
 
     def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         return _block_links(block, key[1] == key[2], percent)
 
-    return stored(dealt.select("component", "row_block", "column_block", "node", "copies", "slot", "ngrams")
-                  .groupBy("component", "row_block", "column_block").applyInPandas(multiply, "node long, root long, linked long"), "links")
+    return stored(dealt.drop("slots", "other").groupBy("component", "row_block", "column_block").applyInPandas(
+        multiply, "node long, root long, linked long"), "links")
 
 
-def _block_links(block: pd.DataFrame, same: bool, percent: int) -> pd.DataFrame:
+def _packed(sets: pd.DataFrame) -> pd.DataFrame:
+    """The sets of one side as one row: their n-grams once, and for each set the steps between its columns.
+
+    Similar sets have most n-grams in common, so this is a small part of what the sets take, and it goes to many blocks.
+    """
+    sets = sets.sort_values("node")
+    found, columns = np.unique(np.concatenate(sets["ngrams"].to_list()).view("uint64"), return_inverse=True)
+    pack = zstandard.ZstdCompressor().compress
+    return pd.DataFrame({
+        "component": sets["component"].iloc[:1].array, "side": sets["side"].iloc[:1].array,
+        "nodes": [sets["node"].to_numpy()], "copies": [sets["copies"].to_numpy()], "sizes": [[len(x) for x in sets["ngrams"]]],
+        "ngrams": [found.tobytes()], "steps": [pack(np.diff(columns, prepend=0).astype("int32").tobytes())]})
+
+
+def _unpacked(side: pd.Series) -> list[np.ndarray]:
+    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(side["steps"]), dtype="int32")
+    ngrams = np.frombuffer(side["ngrams"], dtype="uint64")[np.cumsum(steps, dtype="int64")]
+    return np.split(ngrams, np.cumsum(side["sizes"])[:-1])
+
+
+def _block_links(sides: pd.DataFrame, same: bool, percent: int) -> pd.DataFrame:
     """Links between the two sides of a block, or inside its only side."""
-    block = block.sort_values(["slot", "node"])
-    nodes, copies, slots = (block[c].to_numpy() for c in ("node", "copies", "slot"))
-    sizes = np.array([len(x) for x in block["ngrams"]])
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    _, columns, counts = np.unique(np.concatenate(block["ngrams"].to_list()), return_inverse=True, return_counts=True)
-    common = counts > 1
-    columns, rows = np.cumsum(common)[columns[common[columns]]] - 1, rows[common[columns]]
-    order = np.argsort(columns, kind="stable")
-    columns, rows = columns[order], rows[order]
-    overlap = np.zeros((len(sizes), len(sizes)), dtype="float32")
-    for start in range(0, int(common.sum()), COLUMNS):
-        a, b = np.searchsorted(columns, [start, start + COLUMNS])
-        part = np.zeros((len(sizes), COLUMNS), dtype="float32")
-        part[rows[a:b], columns[a:b] - start] = 1
-        overlap += part @ part.T
+    sides = sides.sort_values("side")
+    nodes, copies, sizes = (np.concatenate(sides[c].to_list()) for c in ("nodes", "copies", "sizes"))
+    side = np.repeat(sides["side"].to_numpy(), [len(x) for x in sides["nodes"]])
+    ngrams = [x for _, packed in sides.iterrows() for x in _unpacked(packed)]
+    overlap = _overlaps(ngrams, sizes)
     union = sizes[:, None] + sizes[None, :] - overlap
     linked = 100 * overlap.astype("float64") >= percent * union.astype("float64")
     np.fill_diagonal(linked, False)
     if not same:
-        linked &= slots[:, None] != slots[None, :]
+        linked &= side[:, None] != side[None, :]
     root = np.arange(len(nodes))
-    while True:  # each takes the smallest root among its links; rows are in order of slot and node
+    while True:  # each takes the smallest root among its links; rows are in order of side and node
         least = np.minimum(root, np.where(linked, root[None, :], len(nodes)).min(axis=1, initial=len(nodes)))
         least = least[least]
         if (least == root).all():
@@ -116,6 +149,33 @@ def _block_links(block: pd.DataFrame, same: bool, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[some], "root": nodes[root[some]], "linked": (linked @ copies)[some]})
 
 
+def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """The incidence matrix times its transpose, except for its diagonal: how many n-grams each two sets share.
+
+    Columns with few entries add their pairs one by one, the others are multiplied as dense matrices.
+    """
+    n = len(sets)
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(n), sizes)[np.argsort(columns, kind="stable")]
+    starts = np.cumsum(counts) - counts
+    overlap = np.zeros((n, n), dtype="float32")
+    sparse = counts * SPARSE <= n
+    for count in np.unique(counts[sparse & (counts > 1)]):
+        entries = rows[starts[sparse & (counts == count)][:, None] + np.arange(count)]
+        step = max(1, PAIRS // int(count) ** 2)
+        for at in range(0, len(entries), step):
+            some = entries[at:at + step]
+            np.add.at(overlap.reshape(-1), (some[:, :, None] * n + some[:, None, :]).reshape(-1), np.float32(1))
+    dense = np.flatnonzero(~sparse & (counts > 1))
+    for at in range(0, len(dense), COLUMNS):
+        some = dense[at:at + COLUMNS]
+        part = np.zeros((n, len(some)), dtype="float32")
+        for column, start, count in zip(range(len(some)), starts[some], counts[some]):
+            part[rows[start:start + count], column] = 1
+        overlap += part @ part.T
+    return overlap
+
+
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, node, n, buckets): a hash that names the set, its size and the hashes of its buckets."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +196,7 @@ def _with_ngrams(texts: DataFrame, words: int) -> DataFrame:
             batch = batch.drop(columns="text").assign(ngrams=[s.view("int64") for s in sets])
             yield batch[[_name(s) == node for s, node in zip(sets, batch["node"])]]
 
-    return texts.mapInPandas(add, "node long, component long, copies long, slot int, ngrams array<long>")
+    return texts.mapInPandas(add, "node long, component long, copies long, side long, ngrams array<long>")
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
@@ -162,7 +222,7 @@ def bucket_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
         if n < low and low * percent > 100 * n:
             break
         most = (100 - percent) * 2 * high // (100 + percent)  # n-grams in which two similar sets can differ
-        buckets = most + 1 + (most + 7) // 8
+        buckets = most + 1 + (most + 15) // 16
         at = ((ngrams >> np.uint64(32)) % np.uint64(buckets)).astype("int64")
         order = np.argsort(at, kind="stable")
         used, starts = np.unique(at[order], return_index=True)
@@ -177,10 +237,10 @@ def bucket_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
 @lru_cache
 def size_classes(percent: int) -> list[tuple[int, int]]:
-    """Ranges of set sizes, each about a quarter wide."""
+    """Ranges of set sizes, each half as wide as its start: about the fewest buckets for each set."""
     classes, low = [], 1
     while low < 1 << 40:
-        high = low * 5 // 4
+        high = low * 3 // 2
         classes.append((low, high))
         low = high + 1
     return classes
