@@ -55,17 +55,17 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: i
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
     """`pieces` with `sequence_id` and `offset`, their place in sequences of at most `capacity` tokens.
 
-    Pieces are dealt at random into blocks of about `BLOCK`, each packed by one task. Sequences that are still open
-    after that are packed again as if they were pieces, in ever fewer blocks, until one block has held all that were
-    left. Lengths must lie between 1 and `capacity`. An empty table gives an empty result; repeated rows each get a
+    Pieces are dealt at random into blocks of about `BLOCK`, each packed by one task. Sequences that others may still
+    fit into are packed again as if they were pieces, in ever fewer blocks, so at the end no two sequences would fit
+    into one. Lengths must lie between 1 and `capacity`. An empty table gives an empty result; repeated rows each get a
     place of their own. Existing columns of the two names are replaced.
     """
     numbered = pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id())
     pieces = stored(numbered, "pieces")  # from here on the numbers stay as they are
     items = pieces.select(F.col("_item").alias("item"), F.col(length_col).cast("long").alias("size"))
-    places, level = None, 0
+    places, level, n_items = None, 0, items.count()
     while True:
-        blocks = max(1, -(-items.count() // BLOCK))
+        blocks = max(1, -(-n_items // BLOCK))
         packed = stored(_pack_blocks(items, blocks, level, capacity), "packed")
         if places is None:
             places = packed
@@ -73,9 +73,13 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
             moved = packed.select(F.col("item").alias("bin"), F.col("bin").alias("into"), F.col("offset").alias("shift"))
             places = places.join(moved, "bin", "left").select(
                 "item", F.coalesce("into", "bin").alias("bin"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
-        if blocks == 1:
+        # Two sequences fit into one only if one of them is at most half full, and a block leaves at most one like that.
+        # Each needs one partner at most, and the emptiest of the others are the best ones.
+        sequences = packed.where("offset = 0").select(F.col("bin").alias("item"), F.col("fill").alias("size"))
+        n_items = 2 * sequences.where(F.col("size") * 2 <= capacity).count() if blocks > 1 else 0
+        if n_items == 0:
             break
-        items = packed.where(F.col("fill") < capacity).groupBy("bin").agg(F.max("fill").alias("size")).withColumnRenamed("bin", "item")
+        items = sequences.orderBy("size", "item").limit(n_items)
         level += 1
     places = places.select(F.col("item").alias("_item"), F.col("bin").alias("sequence_id"), "offset")
     return pieces.join(places, "_item").drop("_item")

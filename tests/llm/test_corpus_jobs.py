@@ -58,6 +58,16 @@ def test_pieces_hold_all_tokens_and_fill_sequences_without_gaps(spark, vocabular
     assert len({r.sequence_id for r in rows}) == -(-sum(r.length for r in rows) // 1024)
 
 
+@pytest.mark.parametrize("lengths", ["600", "1 + pmod(xxhash64(id), 1024)", "if(id % 7 = 0, 1000, 100)"])
+def test_packing_ends_when_many_sequences_stay_open(spark, lengths):
+    pieces = spark.range(40_001).select("id", F.expr(lengths).alias("length"))
+    rows = pack(pieces, 1024).groupBy("sequence_id").agg(
+        F.sum("length").alias("fill"), F.max(F.col("offset") + F.col("length")).alias("end"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in rows) == 40_001 and all(r.fill == r.end <= 1024 for r in rows)
+    low = sorted(r.fill for r in rows)[:2]
+    assert sum(low) > 1024  # no two sequences would fit into one
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "abc"[i % 3 if i % 5 else 0], 1 + i * 7 % 90) for i in range(900)] + [(None, None, 5), (1, "b", 0), (1, "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
