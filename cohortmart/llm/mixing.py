@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmart.llm.storage import stored
+from cohortmart.llm.storage import stored, stored_side
 
-#: Documents, or leftovers of blocks, whose fractions one task rounds together.
+#: Documents of a source, or leftovers of its blocks, whose fractions one task rounds together.
 BLOCK = 5_000
 
-FRACTION = "source {}, item long, luck long, size double, fraction double"
+FRACTION = "source {}, item long, luck long, size double, fraction double, blocks long"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -79,27 +79,33 @@ def mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", source_col:
 def round_fractions(fractions: DataFrame, seed: int) -> DataFrame:
     """Rounds (source, item, luck, size, fraction) to 0 or 1, up to one fraction for each source.
 
-    A tree: tasks round blocks of a source, then blocks of what those left over, until one block is enough.
+    A tree for each source: tasks round blocks of it, then blocks of what those left over. A source is settled once
+    one block has held all that it had left, however many other sources there are.
     """
     settled, level = [], 0
     while True:
-        blocks = max(1, -(-fractions.count() // BLOCK))
-        rounded = stored(_round_blocks(fractions, blocks, [seed, level]), "rounded")
-        if blocks == 1:
-            return reduce(DataFrame.unionAll, settled, rounded)
-        is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)
-        settled.append(rounded.where(~is_open))
-        fractions, level = rounded.where(is_open), level + 1
+        counts = fractions.groupBy(F.col("source").alias("_source")).count().where(F.col("count") > BLOCK)
+        large = stored_side(counts.select("_source", F.ceil(F.col("count") / BLOCK).alias("_blocks")), "large-sources")
+        dealt = fractions.join(large, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+            *fractions.columns, F.coalesce("_blocks", F.lit(1)).alias("blocks"))
+        rounded = stored(_round_blocks(dealt, [seed, level]), "rounded")
+        goes_on = (F.col("blocks") > 1) & (F.col("fraction") > 0) & (F.col("fraction") < 1)
+        settled.append(rounded.where(~goes_on).drop("blocks"))
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, settled)
+        fractions, level = rounded.where(goes_on).drop("blocks"), level + 1
 
 
-def _round_blocks(fractions: DataFrame, blocks: int, seed: list[int]) -> DataFrame:
+def _round_blocks(fractions: DataFrame, seed: list[int]) -> DataFrame:
+    """Rounds each source in as many tasks as its `blocks` say."""
+
     def round_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["luck", "size", "item"])
         random = np.random.default_rng([*seed, int(key[1])])
         block["fraction"] = pivotal(block["fraction"].to_numpy(), block["size"].to_numpy(), random)
-        return block[["source", "item", "luck", "size", "fraction"]]
+        return block[["source", "item", "luck", "size", "fraction", "blocks"]]
 
-    dealt = fractions.withColumn("block", F.pmod("luck", F.lit(blocks)))
+    dealt = fractions.withColumn("block", F.pmod("luck", "blocks"))
     kind = fractions.schema["source"].dataType.simpleString()
     return dealt.groupBy("source", "block").applyInPandas(round_block, FRACTION.format(kind))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cohortmart.llm import chat, jobs, quality_classifier, warc
+from cohortmart.llm import chat, jobs, mixing, quality_classifier, warc
 from cohortmart.llm.components import connected_components
 from cohortmart.llm.mixing import mix, source_targets
 from cohortmart.llm.ngram_join import similar_documents
@@ -84,6 +84,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert first == sorted(map(str, mix(docs.repartition(5), targets).collect()))
 
 
+def test_mix_ends_with_more_sources_than_a_task_takes_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 4)
+    rows = [(i, None if i % 9 == 0 else f"site{i % 9}", 3 + i * 7 % 90) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    mixed = mix(docs, source_targets(sizes, (5, 2, 1), 1.5, 2.5)).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(200))
+    for source in {r.source for r in mixed}:
+        mine = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 1 and sum(r.part > 0 for r in mine) <= 1
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     long = "é" * 600
     pages = [(1, "http://a/", long), (3, "http://b/ x\n", long), (2, None, long), (4, "c", None), (5, "d", "short"), (6, "e", "short"), (7, "f", "\r\n\r\n")]
