@@ -1,4 +1,4 @@
-"""Document fingerprints as invertible Bloom lookup sketches of paragraph digests.
+"""Document fingerprints as invertible Bloom lookup sketches of sentence digests.
 
 A sketch is a table of cells, of which only those in use are kept. Each digest goes into one cell of each of three
 equal parts; a cell has the number of its digests and the XOR of their values and of their checks. Subtracting two sketches cell by cell cancels what
@@ -17,12 +17,17 @@ PARTS = 3
 #: Cells of the stored sketch, and of the larger ones built in turn when peeling fails.
 SIZES = (60, 600, 6000)
 ROUNDS = 16
+#: Lines end sentences, and so do marks before a blank, or at any place in scripts that set no blanks.
+SENTENCE_END = r"\n|(?<=[.!?])[ \t\x0B\f\r]+|(?<=[。！？])"
 STATE = "struct<cells:array<struct<at:int,n:int,value:bigint,check:int>>,found:array<struct<n:int,value:bigint>>>"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs, its lines; none for NULL, empty or blank texts."""
-    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), strip_blanks)
+def sentence_digests(text: Column) -> Column:
+    """Distinct 64-bit digests of a text's sentences; none for NULL, empty or blank texts.
+
+    Whole lines would hide what two texts share when their lines are few or long.
+    """
+    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END, -1), strip_blanks)
     return F.array_distinct(F.transform(F.filter(pieces, lambda x: x != ""), lambda x: F.xxhash64(x)))
 
 
@@ -32,7 +37,7 @@ def sketch(digests: Column, cells: int = SIZES[0]) -> Column:
 
 
 def as_text(cells: Column) -> Column:
-    """A sketch as text, equal for texts with the same set of paragraphs: at.n.value.check in hexadecimal."""
+    """A sketch as text, equal for texts with the same set of sentences: at.n.value.check in hexadecimal."""
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(
         ".", F.hex(c["at"]), F.hex(c["n"]), F.hex(c["value"]), F.hex(c["check"]))), ":")
 
@@ -59,7 +64,7 @@ def with_difference(texts: DataFrame, left: str, right: str, name: str) -> DataF
 
 
 def likeness(difference: Column, left_digests: Column, right_digests: Column) -> Column:
-    """Shared digests over all digests, from 0 to 1; 1 for two texts without paragraphs."""
+    """Shared digests over all digests, from 0 to 1; 1 for two texts without sentences."""
     only = F.size(difference["only_left"]) + F.size(difference["only_right"])
     both = F.size(left_digests) + F.size(right_digests)
     return F.when(both == 0, F.lit(1.0)).otherwise((both - only) / (both + only))

@@ -120,7 +120,7 @@ def fingerprint_pairs(versions: DataFrame) -> DataFrame:
     `near_edited` compares the text with its edited version, `near_next` with the next document's text.
     """
     texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
-    pairs = versions.withColumns({k: fingerprints.paragraph_digests(F.col(c)) for k, c in texts.items()})
+    pairs = versions.withColumns({k: fingerprints.sentence_digests(F.col(c)) for k, c in texts.items()})
     pairs = pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), *texts)
     pairs = pairs.withColumns({f"{k}_sketch": fingerprints.sketch(F.col(k)) for k in texts})

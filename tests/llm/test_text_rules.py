@@ -76,10 +76,17 @@ def test_sketches_recover_the_exact_difference(spark):
     pairs = [(text(range(9)), text(range(3, 12))), (text(range(5)), text(range(5))), ("", None), ("", "x"),
              (text(range(400)), text(range(100, 500))), (text(range(300)), text(range(9000, 9100))), (text(range(2000)), "x")]
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "id int, a string, b string")
-    rows = rows.select("id", *[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"])
+    rows = rows.select("id", *[fingerprints.sentence_digests(F.col(c)).alias(c) for c in "ab"])
     rows = rows.withColumns({f"{c}_sketch": fingerprints.sketch(F.col(c)) for c in "ab"})
     got = fingerprints.with_difference(rows, "a", "b", "d").withColumn("near", fingerprints.likeness(F.col("d"), F.col("a"), F.col("b")))
     for r in got.collect():
         assert set(r.d.only_left) == set(r.a) - set(r.b) and set(r.d.only_right) == set(r.b) - set(r.a)
         both = set(r.a) | set(r.b)
         assert r.near == pytest.approx(len(set(r.a) & set(r.b)) / len(both) if both else 1)
+
+
+def test_fingerprints_see_what_long_lines_share(spark):
+    same = "One sentence stays. So does this! "
+    rows = spark.createDataFrame([(same + "Old end.", same + "New end."), ("甲在。乙在！丙", "甲在。乙在！丁")], "a string, b string")
+    rows = rows.select(*[fingerprints.sentence_digests(F.col(c)).alias(c) for c in "ab"])
+    assert [(len(r.a), len(set(r.a) & set(r.b))) for r in rows.collect()] == [(3, 2), (3, 2)]
