@@ -142,13 +142,17 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: Incremental
     of it is written, so the tables stay as after the previous file; otherwise
     broken keys only show in `incremental_table_counts`.
     """
-    stg_tax = staging.stg_tax_amount(static_raw["tax_amount"])
-    stg_coupons = staging.stg_discount_coupon(static_raw["discount_coupon"])
-    customers = mart.dim_customer(staging.stg_customer_data(static_raw["customer_data"]))
+    def stage(name: str) -> DataFrame:
+        path = store.path(f"stg_{name}")
+        getattr(staging, f"stg_{name}")(static_raw[name]).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    stg_tax, stg_coupons = stage("tax_amount"), stage("discount_coupon")
+    customers = mart.dim_customer(stage("customer_data"))
     if strict:
         enforce_primary_key(customers, "dim_customer", ["customer_id"])
     customers.write.mode("overwrite").parquet(store.path("dim_customer"))
-    daily = mart.fact_marketing_daily(staging.stg_marketing_spend(static_raw["marketing_spend"]))
+    daily = mart.fact_marketing_daily(stage("marketing_spend"))
     if strict:
         enforce_primary_key(daily, "fact_marketing_daily", ["spend_date", "channel"])
     daily.write.mode("overwrite").parquet(store.path("fact_marketing_daily"))
