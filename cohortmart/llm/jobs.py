@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortmart.llm import chat, fingerprints, quality_classifier, quality_rules
 from cohortmart.llm.line_dedup import drop_common_lines
+from cohortmart.llm.main_text import extract_main_text, train_block_classifier
 from cohortmart.llm.mixing import mix, source_targets
 from cohortmart.llm.ngram_join import similar_documents
 from cohortmart.llm.packing import cut_documents, pack
+from cohortmart.llm.repetition import collapse_runs
+from cohortmart.llm.source_divergence import source_divergence
 from cohortmart.llm.storage import new_folder
 from cohortmart.llm.text import word_count
 from cohortmart.llm.tokens import count_tokens
@@ -147,3 +150,28 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score(docs, quality_classifier.train(docs.join(labels, "doc_id")))
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """How often the texts of (doc_id, text) repeat themselves: all runs, the one with most periods, and the text without repeats."""
+    found = collapse_runs(docs)
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    most = F.aggregate("runs", none, lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair, and the words typical of each source."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without menus, adverts and whatever else surrounds it."""
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_block_classifier(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
