@@ -46,8 +46,9 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 MARKED, ADJACENT, SIBLINGS, MOST_ODDS = 12.0, 0.6, 0.6, 4.0
 #: Pages that the classifier is trained on, and marked blocks of each, at most.
 TRAINING_PAGES, TRAINING_BLOCKS = 2_000, 50
-#: Weights of the features for tables that mark no blocks: constant, length, share of links, sentence end, heading, list item.
-UNTRAINED = np.array([-3.0, 0.8, -5.0, 1.5, 1.0, -0.5])
+#: Weights of the features before training: constant, length, share of links, sentence end, heading, list item. They count as much as
+#: this many blocks, so that few marked blocks don't outweigh them.
+UNTRAINED, UNTRAINED_BLOCKS = np.array([-3.0, 0.8, -5.0, 1.5, 1.0, -0.5]), 20
 
 
 class Element(NamedTuple):
@@ -174,7 +175,7 @@ def train_block_classifier(pages: DataFrame, id_col: str = "page_id", html_col:
     """Weights learned from blocks that their pages mark as content or boilerplate.
 
     They are fitted on the driver, on up to `TRAINING_BLOCKS` blocks of each of `TRAINING_PAGES` pages at most: those with the smallest
-    hash of their id. If these mark no blocks, or only one kind, fixed weights are returned.
+    hash of their id. If these mark no blocks, or only one kind, `UNTRAINED` is returned.
     """
     chosen = pages.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_PAGES).distinct()
     texts = pages.join(F.broadcast(chosen), id_col, "left_semi").select(html_col)
@@ -191,10 +192,10 @@ def train_block_classifier(pages: DataFrame, id_col: str = "page_id", html_col:
     y = np.array([r.content for r in rows], dtype=float)
     if len(set(y)) < 2:
         return UNTRAINED
-    x, weights = np.array([r.features for r in rows]), np.zeros(len(UNTRAINED))
-    for _ in range(30):  # Newton's method; the penalty keeps weights finite where the marks are easy to tell apart
+    x, weights, pull = np.array([r.features for r in rows]), UNTRAINED, UNTRAINED_BLOCKS * np.eye(len(UNTRAINED))
+    for _ in range(30):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -50, 50)))
-        weights += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(len(weights)), x.T @ (y - p) - weights)
+        weights = weights + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + pull, x.T @ (y - p) - pull @ (weights - UNTRAINED))
     return weights
 
 

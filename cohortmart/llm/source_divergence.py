@@ -1,9 +1,10 @@
 """How the sources of a language differ in the words that they use.
 
-Each source's share of a term, in billionths, is compared with that of every other source and with the whole language. A
-language can have very many terms, but most are rare and their counts repeat from source to source. So the vocabulary is
-put in an order that brings equal counts together, and each source's column of counts is run-length encoded. Two sources
-are compared over the boundaries of their runs: the divergence of one term, times the length of the stretch.
+Each source's share of a term, in whole billionths so that all arithmetic is exact, is compared with that of every other
+source and with the whole language. A language can have very many terms, but most are rare and their counts repeat from
+source to source. So the vocabulary is put in an order that brings equal counts together, and each source's column of
+counts is run-length encoded. Two sources are compared over the boundaries of their runs: the divergence of one term, times
+the length of the stretch.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortmart.llm.storage import stored
 
-#: Shares are whole billionths, so that all arithmetic is exact.
-SCALE = 1_000_000_000
 #: Counts (vocabulary rows times sources) that one task orders and encodes at a time.
 BLOCK_COUNTS = 4_000_000
 #: A-Z become a-z, other ASCII characters but letters become blanks; all other letters stay.
@@ -44,7 +43,7 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
         "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     entries = F.sort_array(F.collect_list(F.struct("source", "n")))  # one for each source at most
     vocabulary = stored(counts.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), entries.alias("counts")).where(F.col("docs") >= min_documents), "vocabulary")
+        F.sum("docs").alias("docs"), F.sum("n").alias("everywhere"), entries.alias("counts")).where(F.col("docs") >= min_documents), "vocabulary")
     columns = stored(vocabulary.groupBy("lang", "counts").agg(F.count("*").alias("terms")), "columns")
     groups = stored(_groups(docs, columns), "groups")
     return _ranked(_pairs(columns, groups), "pair").unionByName(
@@ -115,22 +114,25 @@ def _compare(key: tuple, rows: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFram
 
 
 def _share(n: np.ndarray, total: int) -> np.ndarray:
-    """1 + SCALE * (n + 1) / total, rounded down; by long division, as the product can exceed 64 bits."""
-    whole, rest = np.divmod(n + 1, total) if len(n) else (n, n)
-    for _ in range(3):
-        digits, rest = np.divmod(rest * 1000, total) if len(n) else (n, n)
-        whole = whole * 1000 + digits
-    return whole + 1
+    """1 + 10^9 (n + 1) / total, rounded down; by long division, as the product can exceed 64 bits."""
+    share, rest = np.zeros_like(n), n + 1
+    for _ in range(3 if len(n) else 0):
+        digits, rest = np.divmod(rest * 1000, total)
+        share = share * 1000 + digits
+    return share + 1
 
 
 def _typical_terms(vocabulary: DataFrame, groups: DataFrame) -> DataFrame:
     """Terms that a source uses more than its language does."""
-    everywhere = F.aggregate("counts", F.lit(0).cast("long"), lambda total, entry: total + entry["n"])
-    used = vocabulary.select("lang", F.col("term").alias("item"), everywhere.alias("everywhere"), F.explode("counts").alias("entry"))
+    used = vocabulary.select("lang", F.col("term").alias("item"), "everywhere", F.explode("counts").alias("entry"))
     used = used.select("lang", "item", "everywhere", "entry.source", "entry.n").join(groups, ["lang", "source"])
 
     def share(n: str, total: str) -> Column:
-        return F.expr(f"1 + ({SCALE}BD * ({n} + 1)) div ({total} + terms)")
+        """The same as `_share`."""
+        result, rest, total = F.lit(0).cast("long"), F.col(n) + 1, F.col(total) + F.col("terms")
+        for _ in range(3):
+            result, rest = result * 1000 + F.call_function("div", rest * 1000, total), rest * 1000 % total
+        return result + 1
 
     shares = used.select("lang", "source", "item", share("n", "total").alias("p"), share("everywhere", "lang_total").alias("q"))
     return shares.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
