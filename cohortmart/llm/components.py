@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.llm.storage import stored
+from cohortmart.llm.storage import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         down = stored(larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
         lowest = down.groupBy("a").agg(F.min("b").alias("low"))
         smaller = down.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        discard(edges)
         edges = stored(smaller.unionAll(lowest.select("a", F.col("low").alias("b"))).distinct(), "edges")
+        discard(down)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 

@@ -19,7 +19,7 @@ SIZES = (60, 600, 6000)
 ROUNDS = 16
 #: Lines end sentences, and so do marks before a blank, or at any place in scripts that set no blanks.
 SENTENCE_END = r"\n|(?<=[.!?])[ \t\x0B\f\r]+|(?<=[。！？])"
-STATE = "struct<cells:array<struct<at:int,n:int,value:bigint,check:int>>,found:array<struct<n:int,value:bigint>>>"
+STATE = "struct<cells:array<struct<at:int,n:int,value:bigint,check:int>>,found:array<struct<n:int,value:bigint>>,ended:boolean>"
 
 
 def sentence_digests(text: Column) -> Column:
@@ -33,7 +33,7 @@ def sentence_digests(text: Column) -> Column:
 
 def sketch(digests: Column, cells: int = SIZES[0]) -> Column:
     """The cells in use for a set of digests, by position."""
-    return _merged(_cells_of(F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("value"))), cells))
+    return _merged(_cells_of(_signed(digests, 1), cells))
 
 
 def as_text(cells: Column) -> Column:
@@ -46,14 +46,15 @@ def with_difference(texts: DataFrame, left: str, right: str, name: str) -> DataF
     """Adds `name`, what two texts don't share: struct(`only_left`, `only_right`), arrays of digests.
 
     `left` and `right` name columns of digests; `<column>_sketch` holds their stored sketches. When those can't be
-    peeled, larger ones are built from the digests; beyond the largest, the digests themselves are compared, so the
-    result is always whole.
+    peeled, the difference of larger ones is built from the digests; beyond the largest, the digests themselves are
+    compared, so the result is always whole.
     """
     a, b, tried = F.col(left), F.col(right), []
     for k, size in enumerate(SIZES):
-        own, other = (F.col(f"{left}_sketch"), F.col(f"{right}_sketch")) if k == 0 else (sketch(a, size), sketch(b, size))
+        cells = (F.concat(f"{left}_sketch", _negative(F.col(f"{right}_sketch"))) if k == 0
+                 else _cells_of(F.concat(_signed(a, 1), _signed(b, -1)), size))
         open_yet = (F.abs(F.size(a) - F.size(b)) <= size) & (F.coalesce(*tried).isNull() if tried else F.lit(True))
-        texts = texts.withColumn(f"_cells{k}", F.when(open_yet, _merged(F.concat(own, _negative(other)))))
+        texts = texts.withColumn(f"_cells{k}", F.when(open_yet, _merged(cells)))
         texts = texts.withColumn(f"_peeled{k}", F.when(F.col(f"_cells{k}").isNotNull(), _peel(F.col(f"_cells{k}"), size)))
         peeled = F.col(f"_peeled{k}")
         tried.append(F.when(F.size(peeled["cells"]) == 0, F.struct(
@@ -70,6 +71,10 @@ def likeness(difference: Column, left_digests: Column, right_digests: Column) ->
     return F.when(both == 0, F.lit(1.0)).otherwise((both - only) / (both + only))
 
 
+def _signed(digests: Column, n: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("value")))
+
+
 def _cells_of(entries: Column, size: int) -> Column:
     """One cell in each part for every signed digest (n, value)."""
     part = size // PARTS
@@ -108,10 +113,12 @@ def _peel(cells: Column, size: int) -> Column:
             F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["value"]))),
             lambda c: F.struct(c["n"].alias("n"), c["value"].alias("value")),
         ))
-        return F.when(F.size(state["cells"]) == 0, state).otherwise(let(single, lambda s: F.when(F.size(s) == 0, state).otherwise(F.struct(
-            _merged(F.concat(state["cells"], _negative(_cells_of(s, size)))).alias("cells"), F.concat(state["found"], s).alias("found")))))
+        return F.when(state["ended"], state).otherwise(let(single, lambda s: F.when(
+            F.size(s) == 0, state.withField("ended", F.lit(True))).otherwise(F.struct(
+                _merged(F.concat(state["cells"], _negative(_cells_of(s, size)))).alias("cells"),
+                F.concat(state["found"], s).alias("found"), F.lit(False).alias("ended")))))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,value:bigint>>").alias("found")).cast(STATE)
+    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,value:bigint>>").alias("found"), F.lit(False)).cast(STATE)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda state, _: step(state))
 
 

@@ -118,15 +118,15 @@ def _sha256(text: str) -> str:
 
 
 def fingerprint_pairs(versions: DataFrame) -> DataFrame:
-    """Fingerprints of `text` and `edited` in each row (doc_id, text, edited_text, next_text), and their likeness.
+    """Fingerprints of `text` and `edited_text` in each row, and how alike they are.
 
-    `near_edited` compares the text with its edited version, `near_next` with the next document's text.
+    `near_edited` compares the text with its edited version, `near_next` with the next document. `own` and `next_own` have the sentence
+    digests of the text and of the next document.
     """
-    texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
-    pairs = versions.withColumns({k: fingerprints.sentence_digests(F.col(c)) for k, c in texts.items()})
-    pairs = pairs.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), *texts)
-    pairs = pairs.withColumns({f"{k}_sketch": fingerprints.sketch(F.col(k)) for k in texts})
+    pairs = versions.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        "own", fingerprints.sentence_digests(F.col("edited_text")).alias("edited"), F.col("next_own").alias("next"))
+    pairs = pairs.withColumns({f"{k}_sketch": fingerprints.sketch(F.col(k)) for k in ("own", "edited", "next")})
     for other in ("edited", "next"):
         pairs = fingerprints.with_difference(pairs, "own", other, f"{other}_difference")
     return pairs.select(
@@ -147,7 +147,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    scored = quality_classifier.score(docs, quality_classifier.train(docs.join(labels, "doc_id")))
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels))
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

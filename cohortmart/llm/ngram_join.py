@@ -1,12 +1,14 @@
 """A join of documents on the Jaccard similarity of their word n-grams, and the groups that its links form.
 
 Overlaps come from a sparse matrix product: the incidence matrix of documents by n-grams times its transpose, taken
-block by block. Two things keep the blocks few and small:
+block by block. Three things keep the blocks few and small, and none of them loses a pair:
 
 - Documents with equal sets are one row.
 - Two sets that are similar enough differ in few n-grams, at most k for their sizes. Dealt by hash into more than k
-  buckets, they must agree on a whole bucket. Only documents that share such a bucket, directly or through others,
-  come into the same blocks. This loses no pair, and a passage that many texts share does not bring them together.
+  buckets, they must agree on a number of whole buckets. Most documents share fewer with all others together and drop out.
+- For the rest it is known how many sets have each n-gram. In the order from rare to common, two similar sets share one of
+  their first n-grams. Only documents that do, directly or through others, come into the same blocks, so a passage that
+  many texts share does not bring them together.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.llm.components import connected_components
-from cohortmart.llm.storage import stored, stored_side
+from cohortmart.llm.storage import discard, stored, stored_side
 
 #: Limits for one side of a block: documents, and n-grams in all of them.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 1_000, 200_000
@@ -45,9 +47,14 @@ def similar_documents(docs: DataFrame, words: int, percent: int, id_col: str = "
     reached by links, `n_links` the number of other rows linked directly. Rows without words have no links. Repeated
     rows link with each other; rows with a NULL id take part, and a group of such rows only has a NULL `component_id`.
     """
-    sets = stored(_describe(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), words, percent), "sets")
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    described = stored(_describe(texts, words, percent), "described")
+    sets = stored(described.select("id", "node", "n"), "sets")
+    likely = _likely(texts, described, words)
+    discard(described)
     classes = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    links = _links(docs, sets, words, percent, id_col, text_col)
+    links = _links(likely, percent)
+    discard(likely)
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     known = stored(classes.join(groups, "node", "left").join(degrees, "node", "left"), "classes")
@@ -62,23 +69,43 @@ def similar_documents(docs: DataFrame, words: int, percent: int, id_col: str = "
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """(node, root, linked) for every set with links in a block: one that it hangs together with, and its linked rows."""
+def _likely(texts: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """(node, copies, n, ngrams) for every set that agrees with others on as many buckets as similar sets must."""
     # One row for each set, so that a bucket found twice has two different sets. Where a row is repeated as a whole,
     # both copies stay; they only add buckets to look at.
     repeated = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeated = stored_side(repeated.select("node", "first"), "repeated")
+    repeated = stored_side(repeated, "repeated")
     once = sets.where("n > 0").join(repeated, "node", "left").where("first is null or id = first")
-    buckets = once.select("node", F.explode("buckets").alias("bucket"))
+    buckets = once.select("node", "id", "n", "copies", "need", F.explode("buckets").alias("bucket"))
     shared = stored_side(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "shared")
-    near = stored(buckets.join(shared, "bucket"), "near")
-    lowest = stored_side(near.groupBy("bucket").agg(F.min("node").alias("low")), "lowest")
-    near = near.join(lowest, "bucket").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    agreeing = buckets.join(shared, "bucket").groupBy("node", "id", "n").agg(
+        F.coalesce(F.first("copies"), F.lit(1)).alias("copies"), F.count("*").alias("shared"), F.first("need").alias("need"))
+    chosen = stored_side(agreeing.where("shared >= need").select("node", F.col("id").alias("_id"), "n", "copies"), "chosen")
+    ngrams = _with_ngrams(texts.join(chosen, F.col("id").eqNullSafe(F.col("_id"))).select("node", "copies", "n", "text"), words)
+    # Where ids repeat, another row's text may have come along; each set is taken once.
+    return stored(ngrams.groupBy("node").agg(*[F.first(c).alias(c) for c in ("copies", "n", "ngrams")]), "likely")
+
+
+def _first_ngrams(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, ngram) for the n-grams, from rare to common, of which two similar sets share at least one."""
+    entries = sets.select("node", "n", F.explode("ngrams").alias("ngram"))
+    common = stored_side(entries.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1"), "common")
+    shared = entries.join(common, "ngram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("shared"))
+    # A similar set lacks so many of the n-grams at most. Those that no other set has come first.
+    lacking = F.floor(F.col("n") * (100 - percent) / 100)
+    left = (lacking + 1 - (F.col("n") - F.size("shared"))).cast("int")
+    return shared.where(left > 0).select("node", F.explode(F.slice("shared", F.lit(1), left)["ngram"]).alias("ngram"))
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root, linked) for every set with links in a block: one that it hangs together with, and its linked rows."""
+    first = stored(_first_ngrams(sets, percent), "first")
+    lowest = stored_side(first.groupBy("ngram").agg(F.min("node").alias("low"), F.count("*").alias("sets")).where("sets > 1"), "lowest")
+    near = first.join(lowest, "ngram").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     groups = connected_components(near)
+    discard(first)
 
-    chosen = groups.join(sets, "node").groupBy("node", "component").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"))
-    chosen = stored(chosen, "chosen")
+    chosen = stored(groups.join(sets.select("node", "n"), "node"), "grouped")
     # Linked sets lie in the same band of sizes or in neighbouring ones, so no other blocks are made.
     band = F.floor(F.ln("n") / (1.001 * max(math.log(100 / percent), 0.01)))
     chosen = chosen.withColumn("band", band)
@@ -87,11 +114,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int, id_col: s
     slots = slots.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("band", "slots"))).alias("slots"))
     slot = F.pmod(F.xxhash64("node"), F.col("slots")[F.col("band")])
     chosen = chosen.join(slots, "component").withColumn("side", F.col("band") * SIDES + slot)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    found = texts.join(stored_side(chosen.drop("n", "band", "slots"), "chosen"), F.col("id").eqNullSafe(F.col("_id")))
-    ngrams = _with_ngrams(found.select("node", "component", "copies", "side", "text"), words)
-    # Where ids repeat, another row's text may have come along; each set is taken once.
-    ngrams = ngrams.groupBy("node").agg(*[F.first(c).alias(c) for c in ("component", "copies", "side", "ngrams")])
+    ngrams = sets.drop("n").join(stored_side(chosen.select("node", "component", "side"), "sides"), "node")
     sides = ngrams.groupBy("component", "side").applyInPandas(_packed, f"component long, side long, {PACKED}")
     bands = F.array(*[F.floor(F.col("side") / SIDES) + i for i in (-1, 0, 1)])
     others = F.flatten(F.transform(F.filter(bands, lambda x: F.map_contains_key("slots", x)), lambda x: F.transform(
@@ -176,17 +199,18 @@ def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return overlap
 
 
-def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, node, n, buckets): a hash that names the set, its size and the hashes of its buckets."""
+def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, node, n, buckets, need): a hash that names the set, its size, the hashes of its buckets and how many similar sets share."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [ngram_set(t, words) for t in batch["text"]]
+            buckets = [bucket_hashes(s, percent) for s in sets]
             yield pd.DataFrame({
                 "id": batch["id"].array, "node": [_name(s) for s in sets], "n": [len(s) for s in sets],
-                "buckets": [bucket_hashes(s, percent) for s in sets]})
+                "buckets": [b for b, _ in buckets], "need": [need for _, need in buckets]})
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"id {kind}, node long, n long, buckets array<long>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(describe, f"id {kind}, node long, n long, buckets array<long>, need long")
 
 
 def _with_ngrams(texts: DataFrame, words: int) -> DataFrame:
@@ -196,7 +220,7 @@ def _with_ngrams(texts: DataFrame, words: int) -> DataFrame:
             batch = batch.drop(columns="text").assign(ngrams=[s.view("int64") for s in sets])
             yield batch[[_name(s) == node for s, node in zip(sets, batch["node"])]]
 
-    return texts.mapInPandas(add, "node long, component long, copies long, side long, ngrams array<long>")
+    return texts.mapInPandas(add, "node long, copies long, n long, ngrams array<long>")
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
@@ -212,27 +236,31 @@ def ngram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def bucket_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """The buckets of a set, for its own size class and for larger ones that hold sets similar to it."""
-    n, found = len(ngrams), []
+def bucket_hashes(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The buckets of a set, for its own size class and for larger ones that hold sets similar to it.
+
+    Also how many of them it has in common with any similar set, at least.
+    """
+    n, found, need = len(ngrams), [], []
     classes = size_classes(percent)
     for c, (low, high) in enumerate(classes):
         if n > high:
             continue
-        if n < low and low * percent > 100 * n:
+        if not n or n < low and low * percent > 100 * n:
             break
         most = (100 - percent) * 2 * high // (100 + percent)  # n-grams in which two similar sets can differ
-        buckets = most + 1 + (most + 15) // 16
+        more = (most + 15) // 16
+        buckets = most + 1 + more
         at = ((ngrams >> np.uint64(32)) % np.uint64(buckets)).astype("int64")
         order = np.argsort(at, kind="stable")
         used, starts = np.unique(at[order], return_index=True)
-        if n:
-            sums = np.add.reduceat(_mixed(ngrams)[order], starts)
-            found.append(_mixed(sums ^ _mixed(used.astype("uint64") + np.uint64(c << 32))))
-        if buckets - len(used) > buckets - most - 1:  # all that agree may be empty ones
-            empty = np.setdiff1d(np.arange(buckets), used).astype("uint64")
+        sums = np.add.reduceat(_mixed(ngrams)[order], starts)
+        found.append(_mixed(sums ^ _mixed(used.astype("uint64") + np.uint64(c << 32))))
+        empty = np.setdiff1d(np.arange(buckets), used).astype("uint64")
+        if len(empty) > more:  # all that agree may be empty ones
             found.append(_mixed(empty + np.uint64(c << 32)))
-    return (np.concatenate(found) if n else np.empty(0, "uint64")).view("int64")
+        need.append(more + 1 - (len(empty) if len(empty) <= more else 0))
+    return (np.concatenate(found) if found else np.empty(0, "uint64")).view("int64"), min(need, default=0)
 
 
 @lru_cache

@@ -28,16 +28,20 @@ class QualityModel:
     intercept: float
 
 
-def train(labelled: DataFrame, sample: int = 8_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """A model from rows with label 1 (good) or 0 (bad).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality") -> QualityModel:
+    """A model from texts whose ids `labels` marks 1 (good) or 0 (bad).
 
-    Fits on the driver, on at most `sample` rows: those with the smallest hash of their id, the same on every run.
-    Half of them fill the dictionaries and half fit the curve. If one label is missing, every text gets the same score.
+    Fits on the driver, on at most `sample` texts: those of the labels with the smallest hash of their id, the same on every run. Half of
+    them fill the dictionaries and half fit the curve. If one label is missing, every text gets the same score. NULL texts count as empty;
+    of rows that repeat an id, one counts.
     """
-    rows = (
-        labelled.where(F.col(label_col).isin(0, 1)).orderBy(F.xxhash64(id_col), F.xxhash64(text_col)).limit(sample)
-        .select(F.coalesce(text_col, F.lit("")), label_col).collect()
-    )
+    chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("place"), F.col(id_col).alias("id"), F.col(label_col).alias("label")).orderBy("place", "id", "label").limit(sample)
+    chosen = chosen.groupBy("id").agg(F.min("place").alias("place"), F.min("label").alias("label"))
+    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+    rows = sorted(texts.groupBy("place", "id").agg(F.min("text"), F.min("label")).collect(), key=lambda r: r[:2])
+    rows = [r[2:] for r in rows]
     texts, labels = [r[0].encode() for r in rows], np.array([r[1] for r in rows], dtype=float)
     good, bad = (_dictionary([t for t, y in zip(texts[::2], labels[::2]) if y == label]) for label in (1, 0))
     x = _differences(texts[1::2], good, bad)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 SENT_WHOLE_ROWS = 1_000_000
 
 
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below `spark.checkpoint.dir`, removed when the application ends.
 
@@ -33,9 +37,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written as Parquet and read back: cuts the lineage, and a lost executor loses nothing of it."""
-    path = f"{new_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.parquet(f"{folder}/table")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+    _folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes the files of a table that `stored` returned, once nothing will read it again."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored_side(df: DataFrame, purpose: str) -> DataFrame:

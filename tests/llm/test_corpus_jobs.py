@@ -189,7 +189,7 @@ def test_classifier_on_held_out_documents(spark, data_dir):
 def test_classifier_without_labels_gives_one_score(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "a", 1), (2, "a", None)], SCHEMA + ", quality int")
     for labelled in (docs, docs.limit(0)):
-        got = quality_classifier.score(docs, quality_classifier.train(labelled)).collect()
+        got = quality_classifier.score(docs, quality_classifier.train(docs, labelled)).collect()
         assert len({r.score for r in got}) == 1 and 0 < got[0].score < 1
 
 
