@@ -20,8 +20,7 @@ from cohortmart.llm.text import word_count, words_of
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, finds more likely good than not."""
-    labelled = docs.join(jobs.read(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality_classifier.score(docs, quality_classifier.train(labelled))
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, jobs.read(spark, folder, "labels")))
     return scored.where("score >= 0.5").select(docs.columns)
 
 
