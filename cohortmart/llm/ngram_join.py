@@ -34,6 +34,8 @@ BLOCK_DOCUMENTS, BLOCK_NGRAMS = 1_000, 200_000
 COLUMNS, PAIRS = 4_096, 1_000_000
 #: A column is sparse if at most one in so many sets has its n-gram.
 SPARSE = 12
+#: One more bucket than needed for so many n-grams in which similar sets can differ, so that they agree on several.
+SPARE = 4
 #: One side of a block. Its number has the band of sizes above and the slot in that band below this factor.
 SIDES = 1 << 32
 PACKED = "nodes array<long>, copies array<long>, sizes array<long>, ngrams binary, steps binary"
@@ -249,7 +251,7 @@ def bucket_hashes(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         if not n or n < low and low * percent > 100 * n:
             break
         most = (100 - percent) * 2 * high // (100 + percent)  # n-grams in which two similar sets can differ
-        more = (most + 15) // 16
+        more = -(-most // SPARE)
         buckets = most + 1 + more
         at = ((ngrams >> np.uint64(32)) % np.uint64(buckets)).astype("int64")
         order = np.argsort(at, kind="stable")
