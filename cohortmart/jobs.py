@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmart.operators import audits, keys, mart, reports
+from cohortmart.operators import audits, baskets, customers, keys, mart, reports
 from cohortmart.plans.build import STAGING_TABLES, MART_TABLES, Layers, MartKpis
 from cohortmart.plans.refresh import build_staging
 from cohortmart.schemas import MART_KEYS
@@ -356,3 +356,30 @@ def cohort_revenue(spark, tables_dir):
 
 def coupon_discount_by_month(spark, tables_dir):
     return reports.coupon_discount_by_month(stored_layers(spark, tables_dir).mart["fact_sales_line"])
+
+
+# customers and products
+def repeat_purchase_timing(spark, tables_dir):
+    return customers.repeat_purchase_timing(stored_layers(spark, tables_dir).fact_orders)
+
+
+def customer_rfm_scores(spark, tables_dir):
+    return customers.customer_rfm_scores(stored_layers(spark, tables_dir).fact_orders)
+
+
+def revenue_change_bridge(spark, tables_dir):
+    return customers.revenue_change_bridge(stored_layers(spark, tables_dir).fact_orders)
+
+
+def customer_reactivation(spark, tables_dir):
+    return customers.customer_reactivation(stored_layers(spark, tables_dir).fact_orders)
+
+
+def product_affinity(spark, tables_dir):
+    built = stored_layers(spark, tables_dir)
+    return baskets.product_affinity(built.fact_sales_line, built.fact_orders)
+
+
+def product_recommendations(spark, tables_dir):
+    built = stored_layers(spark, tables_dir)
+    return baskets.product_recommendations(built.fact_sales_line, built.fact_orders)
