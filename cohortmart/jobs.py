@@ -1,91 +1,94 @@
 """Runnable jobs: each takes a Spark session and a folder holding the five raw tables as Parquet.
 
-The first job of a Spark application over a folder stores its staging and mart
-layers in the warehouse (`default_root`, one folder per application), each
-layer built from the stored layer below it. Later jobs over the same folder
-read the stored tables, as KPI views read a refreshed mart, so every KPI,
-report and audit scans the small order-level tables instead of re-pricing
-every sales line. Keyed mart tables have their key checked when stored and
-violations are logged (the full refresh stops on one instead).
+Staging and mart tables are stored in one durable warehouse per state of the raw files (`default_root`). A job builds the
+tables it reads, each from the stored table below it, unless an earlier job stored them, in this application or another.
+So every KPI, report and audit scans the small order-level tables instead of pricing every sales line again.
 """
 
-import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.operators import audits, baskets, customers, keys, mart, reports
-from cohortmart.plans.build import STAGING_TABLES, MART_TABLES, Layers, MartKpis
-from cohortmart.plans.refresh import build_staging
-from cohortmart.schemas import MART_KEYS
-from cohortmart.sources.tables import read_raw_tables
+from cohortmart.plans.build import MART_TABLES, STAGING_TABLES, Layers, MartKpis
+from cohortmart.plans.refresh import STAGING_BUILDERS
+from cohortmart.schemas import STAGING_OF
+from cohortmart.sources.tables import files_digest, read_raw_table, read_raw_tables
 from cohortmart.sources.warehouse import Warehouse, default_root
 
-log = logging.getLogger(__name__)
+_LOCK = threading.RLock()
 
-_LOCK = threading.Lock()
-_STORED = {}  # (application id, warehouse root) -> StoredLayers
+# Mart table -> the stored tables that its builder takes.
+MART_INPUTS = {
+    "dim_date": ["stg_online_sales"],
+    "dim_customer": ["stg_customer_data"],
+    "dim_product": ["stg_online_sales"],
+    "fact_sales_line": ["stg_online_sales", "stg_tax_amount", "stg_discount_coupon"],
+    "fact_orders": ["fact_sales_line"],
+    "fact_marketing_daily": ["stg_marketing_spend"],
+}
 
 
 class StoredLayers:
-    """Staging and mart tables of one raw folder, stored once per Spark application."""
+    """Staging and mart tables of one raw folder, stored when they are first asked for."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.raw = read_raw_tables(spark, tables_dir)
-        root = f"{default_root(spark, tables_dir)}/{spark.sparkContext.applicationId}"
-        self.warehouse = Warehouse(spark, root)
-        wh = self.warehouse
-        wh.create_layers()
-        # Independent tables are written by concurrent Spark jobs, so small tables
-        # do not wait behind the sales lines.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda item: wh.replace("staging", *item), build_staging(self.raw).items()))
-        stg = self.staging
-        first = [
-            ("dim_date", lambda: mart.dim_date(stg["stg_online_sales"])),
-            ("dim_customer", lambda: mart.dim_customer(stg["stg_customer_data"])),
-            ("dim_product", lambda: mart.dim_product(stg["stg_online_sales"])),
-            ("fact_sales_line", lambda: mart.fact_sales_line(stg["stg_online_sales"], stg["stg_tax_amount"],
-                                                             stg["stg_discount_coupon"])),
-            ("fact_marketing_daily", lambda: mart.fact_marketing_daily(stg["stg_marketing_spend"])),
-        ]
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda item: wh.replace("mart", item[0], item[1]()), first))
-        wh.replace("mart", "fact_orders", mart.fact_orders(wh.table("mart", "fact_sales_line")))
-        # All five key checks run as one job over the stored tables; violations are reported, not raised.
-        per_table = keys.primary_key_violations(self.mart).groupBy("table_name").count().collect()
-        for row in per_table:
-            log.warning("%s: %d key values break the key (%s)", row.table_name, row["count"],
-                        ", ".join(MART_KEYS[row.table_name]))
+        self.spark, self.tables_dir = spark, tables_dir
+        self.warehouse = Warehouse(spark, f"{default_root(spark, tables_dir)}/{files_digest(spark, tables_dir)}")
+
+    @property
+    def raw(self) -> dict:
+        return read_raw_tables(self.spark, self.tables_dir)
+
+    def _store(self, name: str) -> None:
+        if name in MART_TABLES:
+            inputs = [self.warehouse.table(_layer(n), n) for n in MART_INPUTS[name]]
+            self.warehouse.replace("mart", name, getattr(mart, name)(*inputs))
+        else:
+            source = next(raw for raw, staged in STAGING_OF.items() if staged == name)
+            raw = read_raw_table(self.spark, self.tables_dir, source)
+            self.warehouse.replace("staging", name, STAGING_BUILDERS[name](raw))
+
+    def tables(self, names) -> dict:
+        """Stored tables by name. Missing ones are built, with what they rest on, those that don't need each other at once."""
+        with _LOCK:
+            missing, rest = [], [n for n in names if not self.warehouse.exists(_layer(n), n)]
+            while rest:
+                missing.insert(0, rest)
+                below = {i for n in rest for i in MART_INPUTS.get(n, [])}
+                rest = sorted(n for n in below if not self.warehouse.exists(_layer(n), n))
+            done = set()
+            for step in missing:
+                step = [n for n in step if n not in done]
+                with ThreadPoolExecutor(max_workers=4) as pool:
+                    list(pool.map(self._store, step))
+                done |= set(step)
+            return {n: self.warehouse.table(_layer(n), n) for n in names}
 
     @property
     def staging(self) -> dict:
-        return self.warehouse.tables("staging", STAGING_TABLES)
+        return self.tables(STAGING_TABLES)
 
     @property
     def mart(self) -> dict:
-        return self.warehouse.tables("mart", MART_TABLES)
+        return self.tables(MART_TABLES)
 
     def __getattr__(self, name):
-        if name in STAGING_TABLES:
-            return self.warehouse.table("staging", name)
-        if name in MART_TABLES:
-            return self.warehouse.table("mart", name)
+        if name in STAGING_TABLES or name in MART_TABLES:
+            return self.tables([name])[name]
         raise AttributeError(name)
 
     def kpis(self) -> MartKpis:
-        m = self.mart
-        return MartKpis(m["fact_orders"], m["fact_marketing_daily"])
+        return MartKpis(*self.tables(["fact_orders", "fact_marketing_daily"]).values())
+
+
+def _layer(name: str) -> str:
+    return "mart" if name in MART_TABLES else "staging"
 
 
 def stored_layers(spark: SparkSession, tables_dir: str) -> StoredLayers:
-    """The stored layers of `tables_dir` for this application, building them on first use."""
-    key = (spark.sparkContext.applicationId, default_root(spark, tables_dir))
-    with _LOCK:
-        if key not in _STORED:
-            _STORED[key] = StoredLayers(spark, tables_dir)
-        return _STORED[key]
+    return StoredLayers(spark, tables_dir)
 
 
 def layers_of(spark: SparkSession, tables_dir: str) -> Layers:
@@ -98,61 +101,64 @@ def kpis_of(spark: SparkSession, tables_dir: str) -> MartKpis:
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return stored_layers(spark, tables_dir).warehouse
-
-
-def _write_staging(spark, tables_dir, name) -> DataFrame:
-    return stored_layers(spark, tables_dir).staging[name]
+    """The warehouse of a folder, with every table in it."""
+    built = stored_layers(spark, tables_dir)
+    built.tables([*STAGING_TABLES, *MART_TABLES])
+    return built.warehouse
 
 
-def _write_mart(spark, tables_dir, name) -> DataFrame:
-    return stored_layers(spark, tables_dir).mart[name]
+def _write(spark, tables_dir, name) -> DataFrame:
+    """Store a table if need be, show it in the catalog and return it."""
+    built = stored_layers(spark, tables_dir)
+    table = built.tables([name])[name]
+    built.warehouse.register(_layer(name), name)
+    return table
 
 
 # staging
 def stg_online_sales(spark, tables_dir):
-    return _write_staging(spark, tables_dir, "stg_online_sales")
+    return _write(spark, tables_dir, "stg_online_sales")
 
 
 def stg_customer_data(spark, tables_dir):
-    return _write_staging(spark, tables_dir, "stg_customer_data")
+    return _write(spark, tables_dir, "stg_customer_data")
 
 
 def stg_discount_coupon(spark, tables_dir):
-    return _write_staging(spark, tables_dir, "stg_discount_coupon")
+    return _write(spark, tables_dir, "stg_discount_coupon")
 
 
 def stg_tax_amount(spark, tables_dir):
-    return _write_staging(spark, tables_dir, "stg_tax_amount")
+    return _write(spark, tables_dir, "stg_tax_amount")
 
 
 def stg_marketing_spend(spark, tables_dir):
-    return _write_staging(spark, tables_dir, "stg_marketing_spend")
+    return _write(spark, tables_dir, "stg_marketing_spend")
 
 
 # mart
 def dim_date(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "dim_date").orderBy("date")
+    return _write(spark, tables_dir, "dim_date").orderBy("date")
 
 
 def dim_customer(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "dim_customer")
+    return _write(spark, tables_dir, "dim_customer")
 
 
 def dim_product(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "dim_product")
+    return _write(spark, tables_dir, "dim_product")
 
 
 def fact_sales_line(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "fact_sales_line")
+    return _write(spark, tables_dir, "fact_sales_line")
 
 
 def fact_orders(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "fact_orders")
+    return _write(spark, tables_dir, "fact_orders")
 
 
 def fact_marketing_daily(spark, tables_dir):
-    return _write_mart(spark, tables_dir, "fact_marketing_daily")
+    return _write(spark, tables_dir, "fact_marketing_daily")
 
 
 def primary_key_violations(spark, tables_dir):
@@ -231,7 +237,7 @@ def dataset_profile(spark, tables_dir):
 
 
 def conflict_distribution(spark, tables_dir):
-    return reports.conflict_distribution(stored_layers(spark, tables_dir).mart["fact_orders"])
+    return reports.conflict_distribution(stored_layers(spark, tables_dir).fact_orders)
 
 
 def cohort_heatmap(spark, tables_dir):
@@ -290,7 +296,7 @@ def check_value_sanity(spark, tables_dir):
 
 
 def check_marketing_completeness(spark, tables_dir):
-    return audits.check_marketing_completeness(stored_layers(spark, tables_dir).mart["fact_marketing_daily"])
+    return audits.check_marketing_completeness(stored_layers(spark, tables_dir).fact_marketing_daily)
 
 
 def data_quality_audit(spark, tables_dir):
@@ -313,22 +319,22 @@ def publish_kpi_views(spark, tables_dir):
 # approximate KPIs and identity groups
 def approx_monthly_active_customers(spark, tables_dir):
     from cohortmart.operators import approx
-    return approx.approx_monthly_active_customers(stored_layers(spark, tables_dir).mart["fact_orders"])
+    return approx.approx_monthly_active_customers(stored_layers(spark, tables_dir).fact_orders)
 
 
 def approx_cohort_retention(spark, tables_dir):
     from cohortmart.operators import approx
-    return approx.approx_cohort_retention(stored_layers(spark, tables_dir).mart["fact_orders"])
+    return approx.approx_cohort_retention(stored_layers(spark, tables_dir).fact_orders)
 
 
 def approx_exec_kpis(spark, tables_dir):
     from cohortmart.operators import approx
-    return approx.approx_exec_kpis(stored_layers(spark, tables_dir).mart["fact_orders"])
+    return approx.approx_exec_kpis(stored_layers(spark, tables_dir).fact_orders)
 
 
 def conflict_customer_groups(spark, tables_dir):
     from cohortmart.operators import identity
-    return identity.conflict_customer_groups(stored_layers(spark, tables_dir).staging["stg_online_sales"])
+    return identity.conflict_customer_groups(stored_layers(spark, tables_dir).stg_online_sales)
 
 
 # models
@@ -351,11 +357,11 @@ def marketing_attribution_model(spark, tables_dir):
 
 
 def cohort_revenue(spark, tables_dir):
-    return reports.cohort_revenue(stored_layers(spark, tables_dir).mart["fact_orders"])
+    return reports.cohort_revenue(stored_layers(spark, tables_dir).fact_orders)
 
 
 def coupon_discount_by_month(spark, tables_dir):
-    return reports.coupon_discount_by_month(stored_layers(spark, tables_dir).mart["fact_sales_line"])
+    return reports.coupon_discount_by_month(stored_layers(spark, tables_dir).fact_sales_line)
 
 
 # customers and products

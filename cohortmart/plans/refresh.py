@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.operators import audits, mart, staging
 from cohortmart.operators.keys import enforce_primary_key, key_violations
-from cohortmart.plans.build import KPI_NAMES, MartKpis
+from cohortmart.plans.kpi_views import KPI_VIEWS
 from cohortmart.schemas import MART_KEYS, RAW_SCHEMAS, STAGING_OF
 from cohortmart.sources.csv import load_source
 from cohortmart.sources.warehouse import Warehouse
@@ -57,21 +57,17 @@ def mart_builders(stg: dict, built: dict) -> list:
     ]
 
 
-def kpi_views(wh: Warehouse) -> dict:
-    """View name -> builder of the KPI over the current mart tables."""
-    def build(name):
-        return lambda: getattr(MartKpis(wh.table("mart", "fact_orders"), wh.table("mart", "fact_marketing_daily")),
-                               name)
-    return {f"vw_{n}": build(n) for n in KPI_NAMES}
-
-
 def publish_kpi_views(wh: Warehouse) -> DataFrame:
-    """Publish the 14 KPI views and report the rows a read of each gives."""
-    views = kpi_views(wh)
-    wh.publish(views)
-    spark = wh.spark
-    counts = [spark.table(v).agg(F.count("*").alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
-              for v in views]
+    """Publish the 14 KPI views in the catalog and report the rows a read of each gives.
+
+    They read the mart by name, so any session that uses them sees the mart as it is then.
+    """
+    for table in ("fact_orders", "fact_marketing_daily"):
+        wh.register("mart", table)
+    for name, query in KPI_VIEWS.items():
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    counts = [wh.spark.table(v).agg(F.count("*").alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+              for v in KPI_VIEWS]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -98,7 +94,7 @@ def full_refresh(spark: SparkSession, sources: dict, wh: Warehouse, strict: bool
             enforce_primary_key(layers[name], name, MART_KEYS[name])
     if strict:
         layers = {name: wh.replace("mart", name, df) for name, df in layers.items()}
-    wh.publish(kpi_views(wh))
+    publish_kpi_views(wh)
     audit = audits.data_quality_audit(raw, stg, layers)
     audit_path = f"{wh.root}/audit/data_quality_audit"
     audit.write.mode("overwrite").parquet(audit_path)

@@ -1,5 +1,7 @@
 """Reading the five raw tables from a folder of Parquet files."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     return df
 
 
+def files_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the raw tables' files: it changes whenever a table does."""
+    found = []
+    for name in RAW_SCHEMAS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def read_in_row_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, conformed to its schema, with its rows in the order in which they are stored."""
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SCHEMAS[name])
