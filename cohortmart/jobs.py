@@ -389,3 +389,10 @@ def product_affinity(spark, tables_dir):
 def product_recommendations(spark, tables_dir):
     built = stored_layers(spark, tables_dir)
     return baskets.product_recommendations(built.fact_sales_line, built.fact_orders)
+
+
+def mart_quarantine_build(spark, tables_dir):
+    """A mart apart from the others in which all keys hold, with the rows that break one in quarantine."""
+    from cohortmart.plans.quarantine import quarantine_build
+    built = stored_layers(spark, tables_dir)
+    return quarantine_build(built.mart, Warehouse(spark, f"{built.warehouse.root}/checked"))
