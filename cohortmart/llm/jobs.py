@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations (conv_id, turn, role, text) and describes what can be read back from the result."""
-    formatted = chat.format_conversations(conversations.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts")))
+    formatted = chat.format_conversations(conversations.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts")), tokenizer_file())
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,11 +106,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                 rows.append((len(turns), _sha256("".join(f"{role}\n{content}\n" for role, content in turns)),
                              len(learned), _sha256(learned), len(text)))
             names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pd.concat([batch["conv_id"].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+            ids, tokens = batch["conv_id"].reset_index(drop=True), batch["n_tokens"].reset_index(drop=True)
+            yield pd.concat([ids, pd.DataFrame(rows, columns=names), tokens], axis=1)
 
     kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.select("conv_id", "formatted", "loss_spans").mapInPandas(
-        describe, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return formatted.select("conv_id", "formatted", "loss_spans", "n_tokens").mapInPandas(describe, (
+        f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"))
 
 
 def _sha256(text: str) -> str:

@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield _frame(rows)
 
-    return paths.repartition(F.col("path")).mapInPandas(read, RECORD)
+    return paths.mapInPandas(read, RECORD)  # Spark deals files out by their size
 
 
 def records(chunks: Iterator[bytes]) -> Iterator[Record]:
