@@ -1,31 +1,19 @@
 """Order merge in the streaming state store, keyed by transaction id.
 
-Each micro-batch groups its priced lines by transaction id; a small per-key
-function merges them into that transaction's state (smallest customer id,
-earliest date, revenue and quantity sums, distinct SKUs and customer ids) and
-emits the transaction's new order row. Only the keys present in the batch are
-read from the state store, so a batch costs what it carries, not what history
-holds. State is checkpointed with the query and survives restarts.
+A streaming aggregation keeps, for each transaction, the smallest customer id, the earliest date, sums of revenue and
+quantity, and the distinct SKUs and customer ids. Each micro-batch reads and updates only the transactions that it
+carries, and emits their new order rows. State is checkpointed with the query and survives restarts.
 
-Lines without a transaction id all belong to one order whose distinct sets are
-unbounded, so they are not kept in keyed state: they are stored as reduced
-(customer) and (SKU) rows and that one order is recomputed from them.
+Lines without a transaction id all belong to one order whose distinct sets are unbounded, so they are not kept in
+keyed state: they are stored as reduced (customer) and (SKU) rows and that one order is recomputed from them.
 """
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cohortmart.functions import round_money
 from cohortmart.operators import mart, staging
 
-ORDER_SCHEMA = ("transaction_id string, customer_id string, transaction_date date, order_revenue decimal(18,2), "
-                "items_qty bigint, distinct_skus bigint, customer_variants bigint, is_customer_id_conflicted boolean")
-STATE_SCHEMA = ("customer_id string, transaction_date date, revenue string, items_qty bigint, qty_seen boolean, "
-                "skus array<string>, customers array<string>")
-
 
 def priced_stream(raw_stream: DataFrame, stg_tax: DataFrame, stg_coupons: DataFrame) -> DataFrame:
     """Raw sales lines of a stream, staged and priced (lookups are static and broadcast)."""
@@ -35,47 +23,16 @@ def priced_stream(raw_stream: DataFrame, stg_tax: DataFrame, stg_coupons: DataFr
 
 
 def keyed_orders(lines: DataFrame) -> DataFrame:
-    """Streaming order rows of the transactions each batch touched (non-NULL ids).
-
-    The per-key merge is defined here as a closure so that it travels to the
-    Python workers with the query, wherever the package is installed.
-    """
-    def smallest(values):
-        values = [v for v in values if v is not None]
-        return min(values) if values else None
-
-    def merge_order(key, batches, state):
-        """Merge one transaction's new lines into its state and emit its current order row."""
-        if state.exists:
-            customer, day, revenue, qty, qty_seen, skus, customers = state.get
-            revenue = None if revenue is None else Decimal(revenue)
-            skus, customers = set(skus), set(customers)
-        else:
-            customer, day, revenue, qty, qty_seen, skus, customers = None, None, None, 0, False, set(), set()
-        for pdf in batches:
-            ids = [c for c in pdf["customer_id"] if c is not None and c == c]
-            customer = smallest([customer] + ids)
-            days = [d for d in pdf["transaction_date"] if d is not None and not pd.isna(d)]
-            day = smallest([day] + [d.date() if isinstance(d, pd.Timestamp) else d for d in days])
-            values = [v for v in pdf["invoice_value"] if v is not None and v == v]
-            if values:
-                revenue = (revenue or Decimal("0")) + sum(values, Decimal("0"))
-            quantities = [int(q) for q in pdf["quantity"] if q is not None and q == q]
-            if quantities:
-                qty, qty_seen = qty + sum(quantities), True
-            skus.update(s for s in pdf["product_sku"] if s is not None and s == s)
-            customers.update(ids)
-        state.update((customer, day, None if revenue is None else str(revenue), qty, qty_seen,
-                      sorted(skus), sorted(customers)))
-        yield pd.DataFrame([{
-            "transaction_id": key[0], "customer_id": customer, "transaction_date": day,
-            "order_revenue": revenue, "items_qty": qty if qty_seen else None, "distinct_skus": len(skus),
-            "customer_variants": len(customers), "is_customer_id_conflicted": len(customers) > 1,
-        }])
-
+    """Streaming order rows of the transactions each batch touched (non-NULL ids)."""
+    customers = F.size(F.collect_set("customer_id")).cast("bigint")
     return (lines.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
-            .applyInPandasWithState(merge_order, ORDER_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+            .agg(F.min("customer_id").alias("customer_id"),
+                 F.min("transaction_date").alias("transaction_date"),
+                 round_money(F.sum("invoice_value")).alias("order_revenue"),
+                 F.sum("quantity").alias("items_qty"),
+                 F.size(F.collect_set("product_sku")).cast("bigint").alias("distinct_skus"),
+                 customers.alias("customer_variants"),
+                 (customers > 1).alias("is_customer_id_conflicted")))
 
 
 def null_id_order(store) -> DataFrame:
