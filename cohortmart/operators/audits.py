@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmart.operators.keys import rows_per_key
 from cohortmart.schemas import STAGING_OF
 
 # Absolute gap between an order and its re-summed lines that counts as a mismatch.
@@ -92,7 +93,7 @@ def check_referential_integrity(mart: dict) -> DataFrame:
 
 def _repeated_keys(df: DataFrame, keys) -> DataFrame:
     """Number of distinct key values held by more than one row (NULL parts group together)."""
-    return df.groupBy(*keys).count().filter(F.col("count") > 1).agg(F.count("*").alias("n"))
+    return rows_per_key(df, keys).filter(F.col("row_count") > 1).agg(F.count("*").alias("n"))
 
 
 def check_keys(mart: dict) -> DataFrame:
