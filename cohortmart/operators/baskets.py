@@ -1,5 +1,7 @@
 """Products bought together, and recommendations drawn from them."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,32 +56,67 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, products: int =
     many of the most popular ones as it takes to find enough new ones, so every
     customer gets a full list, or all products that are new to them.
     """
-    clean = clean_orders(orders).select(F.col("transaction_id").alias("_order"), F.col("customer_id").alias("_customer"))
-    sold = (lines.filter(F.col("product_sku").isNotNull()).join(clean, F.col("transaction_id").eqNullSafe(F.col("_order")))
-            .groupBy("_order", "_customer", "product_sku").agg(F.count("*").alias("lines")).checkpoint(eager=True))
-    bought = (sold.filter(F.col("_customer").isNotNull())
-              .select(F.col("_customer").alias("customer_id"), "product_sku").distinct().checkpoint(eager=True))
+    sold = _customer_products(lines, orders)
     held = sold.groupBy("product_sku").agg(F.count("*").alias("orders"))
     # The catalogue is ranked in one place; it is no longer than the shop's list of products.
     catalogue = (held.select("product_sku", (F.col("orders") / F.sum("orders").over(Window.partitionBy())).alias("share"),
                              F.row_number().over(Window.orderBy(F.desc("orders"), "product_sku")).alias("place"))
                  .checkpoint(eager=True))
-
-    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    size = catalogue.count()
-    places = F.explode(F.sequence(F.lit(1), F.least(F.col("bought") + products, F.lit(size)).cast("int")))
-    popular = (lookup_join(sizes.select("customer_id", places.alias("_place")), catalogue, F.col("_place") == F.col("place"), "inner")
-               .select("customer_id", "product_sku", F.lit(0.0).alias("likeness")))
-    similar = similar_products(product_affinity(lines, orders)).checkpoint(eager=True)
-    alike = (lookup_join(bought, similar, F.col("product_sku") == F.col("of"), "inner").join(sizes, "customer_id")
-             .select("customer_id", F.col("similar").alias("product_sku"), (F.col("likeness") / F.col("bought")).alias("likeness")))
-    new = (popular.unionByName(alike).groupBy("customer_id", "product_sku").agg(F.sum("likeness").alias("likeness"))
-           .join(bought, ["customer_id", "product_sku"], "left_anti"))
-    score = F.col("share") * (1 + F.col("likeness"))
-    scored = new.join(catalogue, "product_sku").select("customer_id", "product_sku", score.alias("score"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_sku")
-    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= products)
-            .select("customer_id", "rank", "product_sku", "score"))
+    place_of = catalogue.select("product_sku", "place")
+    similar = similar_products(product_affinity(lines, orders))
+    similar = (similar.join(place_of.toDF("of", "seed"), "of").join(place_of.toDF("similar", "alike"), "similar")
+               .select("seed", "alike", "likeness").toPandas())
+    ranked = catalogue.orderBy("place").toPandas()
+    # From here on a product is its place in the catalogue, and each customer one row.
+    bought = (lookup_join(sold.filter(F.col("customer_id").isNotNull()), place_of.withColumnRenamed("product_sku", "_sku"),
+                          F.col("product_sku") == F.col("_sku"), "inner")
+              .groupBy("customer_id").agg(F.collect_set("place").alias("own")))
+    return bought.mapInPandas(_recommender(ranked, similar, products), "customer_id string, rank int, product_sku string, score double")
+
+
+def _recommender(catalogue: pd.DataFrame, similar: pd.DataFrame, products: int):
+    """A function from batches of (customer_id, own), the places of a customer's products, to their best new ones."""
+    size = len(catalogue)
+    skus, share = catalogue["product_sku"].to_numpy(object), catalogue["share"].to_numpy(float)
+    by_sku = np.empty(size, int)
+    by_sku[sorted(range(size), key=lambda i: skus[i].encode())] = np.arange(size)
+    alike, likeness = np.zeros((size, SIMILAR), int), np.zeros((size, SIMILAR))
+    column = similar.groupby("seed").cumcount().to_numpy()
+    alike[similar["seed"] - 1, column] = similar["alike"] - 1
+    likeness[similar["seed"] - 1, column] = similar["likeness"]
+
+    def best(own: np.ndarray):
+        popular = np.arange(min(len(own) + products, size))
+        places, at = np.unique(np.concatenate([popular, alike[own].ravel()]), return_inverse=True)
+        raised = np.bincount(at[len(popular):], likeness[own].ravel() / len(own), len(places))
+        new = np.isin(places, own, invert=True)
+        places, score = places[new], share[places[new]] * (1 + raised[new])
+        order = np.lexsort((by_sku[places], -score))[:products]
+        return places[order], score[order]
+
+    def recommend(batches):
+        for batch in batches:
+            found = [best(np.asarray(own) - 1) for own in batch["own"]]
+            counts = [len(places) for places, _ in found]
+            if sum(counts):
+                yield pd.DataFrame({
+                    "customer_id": np.repeat(batch["customer_id"].to_numpy(object), counts),
+                    "rank": np.concatenate([np.arange(1, n + 1) for n in counts]).astype("int32"),
+                    "product_sku": skus[np.concatenate([places for places, _ in found])],
+                    "score": np.concatenate([score for _, score in found])})
+
+    return recommend
+
+
+def _customer_products(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """(customer_id, product_sku) once for each clean order and product in it, the order without an id included."""
+    clean = clean_orders(orders).select("transaction_id", "customer_id")
+    named = lines.filter(F.col("product_sku").isNotNull()).select("transaction_id", "product_sku")
+    without_id = F.col("transaction_id").isNull()
+    keyed = named.join(clean, "transaction_id").distinct()
+    rest = (named.filter(without_id).select("product_sku").distinct()
+            .crossJoin(F.broadcast(clean.filter(without_id).select("customer_id"))))
+    return keyed.select("customer_id", "product_sku").unionByName(rest)
 
 
 def similar_products(affinity: DataFrame) -> DataFrame:
