@@ -31,13 +31,14 @@ def read_source_csv(spark: SparkSession, path, name: str) -> DataFrame:
 
 
 def read_source_csv_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The same files read as a stream: each micro-batch takes the next arrived file(s).
+    """The same files read as a stream: each micro-batch takes the next arrived file(s), or with None all of them.
 
     Here a quoted empty text field stays an empty text; only a field with nothing in it is NULL.
     """
     reader = (spark.readStream.schema(RAW_SCHEMAS[name]).options(**CSV_OPTIONS)
-              .option("nullValue", "\u0000")  # stands for fields without content; the default would match "" as well
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("nullValue", "\u0000"))  # stands for fields without content; the default would match "" as well
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)
 
 

@@ -1,59 +1,41 @@
-"""Order merge in the streaming state store, keyed by transaction id.
+"""The order table of a stream, kept as what each batch adds to its transactions.
 
-A streaming aggregation keeps, for each transaction, the smallest customer id, the earliest date, sums of revenue and
-quantity, and the distinct SKUs and customer ids. Each micro-batch reads and updates only the transactions that it
-carries, and emits their new order rows. State is checkpointed with the query and survives restarts.
+A batch never reads earlier ones: it stores its own lines added up by transaction, and the current order rows are these
+parts merged by transaction id. So a batch costs what its own lines cost, however long the history is, and a late line
+still changes the customer, date, sums and conflict flag of its order.
 
-Lines without a transaction id all belong to one order whose distinct sets are unbounded, so they are not kept in
-keyed state: they are stored as reduced (customer) and (SKU) rows and that one order is recomputed from them.
+Lines without a transaction id all belong to one order whose distinct sets are unbounded, so they are kept apart as
+reduced (customer, SKU) rows and that one order is recomputed from them.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.functions import round_money
 from cohortmart.operators import mart, staging
 
 
-def priced_stream(raw_stream: DataFrame, stg_tax: DataFrame, stg_coupons: DataFrame) -> DataFrame:
-    """Raw sales lines of a stream, staged and priced (lookups are static and broadcast)."""
-    lines = mart.fact_sales_line(staging.stg_online_sales(raw_stream), stg_tax, stg_coupons)
+def priced_lines(raw_lines: DataFrame, stg_tax: DataFrame, stg_coupons: DataFrame) -> DataFrame:
+    """Raw sales lines of a batch, staged and priced, with the columns that orders are made of."""
+    lines = mart.fact_sales_line(staging.stg_online_sales(raw_lines), stg_tax, stg_coupons)
     return lines.select("transaction_id", "customer_id", "transaction_date", "product_sku", "quantity",
                         "invoice_value")
 
 
-def keyed_orders(lines: DataFrame) -> DataFrame:
-    """Streaming order rows of the transactions each batch touched (non-NULL ids)."""
-    customers = F.size(F.collect_set("customer_id")).cast("bigint")
-    return (lines.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
-            .agg(F.min("customer_id").alias("customer_id"),
-                 F.min("transaction_date").alias("transaction_date"),
-                 round_money(F.sum("invoice_value")).alias("order_revenue"),
-                 F.sum("quantity").alias("items_qty"),
-                 F.size(F.collect_set("product_sku")).cast("bigint").alias("distinct_skus"),
-                 customers.alias("customer_variants"),
-                 (customers > 1).alias("is_customer_id_conflicted")))
-
-
-def null_id_order(store) -> DataFrame:
-    """The one order formed by all lines without a transaction id (no row when there are none)."""
-    parts = store.read("null_id_lines")
-    return (parts.agg(
-        F.lit(None).cast("string").alias("transaction_id"),
-        F.min("customer_id").alias("customer_id"),
-        F.min("transaction_date").alias("transaction_date"),
-        F.round(F.sum("revenue"), 2).cast("decimal(18,2)").alias("order_revenue"),
-        F.sum("qty").cast("bigint").alias("items_qty"),
-        F.count_distinct("product_sku").alias("distinct_skus"),
-        F.count_distinct("customer_id").alias("customer_variants"),
-        F.count("*").alias("_parts"))
-        .filter(F.col("_parts") > 0).drop("_parts")
-        .withColumn("is_customer_id_conflicted", F.col("customer_variants") > 1))
-
-
-def reduce_null_id_lines(lines: DataFrame) -> DataFrame:
-    """Lines without a transaction id reduced to one row per (customer, SKU) with sums and earliest date."""
-    return (lines.filter(F.col("transaction_id").isNull())
-            .groupBy("customer_id", "product_sku")
-            .agg(F.min("transaction_date").alias("transaction_date"), F.sum("invoice_value").alias("revenue"),
-                 F.sum("quantity").alias("qty")))
+def merge_lines(store, lines: DataFrame, batch_id: int) -> None:
+    """Add a batch of priced lines to the order table. Applying a batch again changes nothing."""
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)  # both kinds of lines come from one reading of the files
+    store.write_batch("null_id_lines", mart.null_id_parts(lines), batch_id)
+    store.write_batch("fact_orders_versions", mart.order_parts(lines), batch_id)
+    lines.unpersist()
+
+
+def merged_orders(parts: DataFrame, null_ids: DataFrame) -> DataFrame:
+    """Order rows over the parts of all batches."""
+    def united(sets: str):
+        return F.array_distinct(F.flatten(F.collect_list(sets))).alias(sets)
+
+    whole = (parts.repartition("transaction_id").groupBy("transaction_id")
+             .agg(united("customer_ids"), F.min("transaction_date").alias("transaction_date"),
+                  F.sum("revenue").alias("revenue"), F.sum("qty").alias("qty"), united("skus")))
+    return mart.merge_order_parts(whole, null_ids)
