@@ -25,21 +25,28 @@ def product_affinity(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every pair of products in one order: how many orders hold both, and how much more than chance would give.
 
     Each order is a sparse row of products; pairs come from its product with
-    itself, added up before they are shuffled.
+    itself, added up before they are shuffled. A product paired with itself
+    counts the orders that hold it. Nothing, paired with the first product of
+    each order, counts all orders. So orders are read once.
     """
     sold = baskets(lines, orders)
     chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size("skus") - 1) / CHUNK)),
                          lambda i: F.slice("skus", (i * CHUNK + 1).cast("int"), F.lit(CHUNK)))
-    small = sold.filter(F.size("skus") <= CHUNK).select(F.col("skus").alias("left"), F.col("skus").alias("right"))
+    with_nothing = lambda products: F.concat(F.array(F.lit(None).cast("string")), products)
+    small = sold.filter(F.size("skus") <= CHUNK).select(with_nothing(F.col("skus")).alias("left"), F.col("skus").alias("right"))
     large = (sold.filter(F.size("skus") > CHUNK).select("transaction_id", chunks.alias("chunks"))
              .select("transaction_id", "chunks", F.posexplode("chunks").alias("i", "left"))
              .select("transaction_id", "i", "left", F.posexplode(F.slice("chunks", F.col("i") + 1, F.size("chunks"))).alias("j", "right"))
-             .repartition("transaction_id", "i", "j").select("left", "right"))
-    pairs = (small.unionByName(large).select(F.explode("left").alias("product_a"), "right")
-             .select("product_a", F.explode(F.filter("right", lambda b: b > F.col("product_a"))).alias("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
-    held = sold.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count("*").alias("orders"))
-    total = sold.agg(F.count("*")).scalar()
+             .repartition("transaction_id", "i", "j")
+             .select(F.when(F.col("i") + F.col("j") == 0, with_nothing(F.col("left"))).otherwise(F.col("left")).alias("left"), "right"))
+    first = F.slice("right", 1, 1)
+    partners = F.when(F.col("product_a").isNull(), first).otherwise(F.filter("right", lambda b: b >= F.col("product_a")))
+    counts = (small.unionByName(large).select(F.explode("left").alias("product_a"), "right")
+              .select("product_a", F.explode(partners).alias("product_b"))
+              .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")).checkpoint(eager=True))
+    pairs = counts.filter(F.col("product_a") < F.col("product_b"))
+    held = counts.filter(F.col("product_a") == F.col("product_b")).select(F.col("product_a").alias("sku"), F.col("orders_together").alias("orders"))
+    total = counts.filter(F.col("product_a").isNull()).agg(F.sum("orders_together")).scalar()
     a, b, both = F.col("orders_a"), F.col("orders_b"), F.col("orders_together")
     return (pairs.join(held.select(F.col("sku").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
             .join(held.select(F.col("sku").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
