@@ -87,7 +87,8 @@ def approx_cohort_retention(orders: DataFrame, horizon: int = RETENTION_HORIZON,
     m, c = F.col("m"), F.col("cohort_month")
     index = (F.lit(12) * (F.year(m) - F.year(c)) + (F.month(m) - F.month(c))).cast("int")
     indexed = (months.withColumn("cohort_month", cohort).withColumn("month_index", index)
-               .filter(F.col("month_index").between(0, horizon)))
+               .filter(F.col("month_index").between(0, horizon))
+               .select("cohort_month", "month_index", "customer_id").checkpoint())  # read several times below
     active = hybrid_distinct(indexed, ["cohort_month", "month_index"], "customer_id", "active_customers", rsd)
     sizes = active.filter(F.col("month_index") == 0).select(
         "cohort_month", F.col("active_customers").alias("cohort_customers"))
