@@ -73,3 +73,8 @@ def test_jobs_store_only_what_they_read_and_show_the_folder_asked_for(spark, scr
     assert spark.table("staging.stg_tax_amount").count() == 5
     spark.read.parquet(f"{first}/tax_amount.parquet").write.mode("overwrite").parquet(f"{second}/tax_amount.parquet")
     assert jobs.stg_tax_amount(spark, second).count() == 20  # changed files are staged anew
+
+
+def test_tables_are_stored_with_the_denser_compression(spark, scratch_dir):
+    stored = Warehouse(spark, scratch_dir).replace("staging", "packed_rows", spark.range(10))
+    assert stored.inputFiles() and all(f.endswith(".zstd.parquet") for f in stored.inputFiles())
